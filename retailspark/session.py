@@ -6,6 +6,8 @@ splitting and partition coalescing, UTC session time, no web UI.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -38,13 +40,27 @@ def build_session(app_name: str = "retailspark", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it.  The
-    setting must be present: a machine-local folder would not survive the
-    loss of an executor.
+    Jobs that cut lineage, keep streaming state or write their outputs
+    without an explicit path use it.  On a cluster the setting must be
+    present (a machine-local folder would not survive the loss of an
+    executor); only a local-mode session without it gets a fresh scratch
+    folder of its own.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = tempfile.mkdtemp(prefix="retailspark-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
+    """Where a job writes when the caller names no folder: below the
+    checkpoint folder, which is shared storage on a cluster."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    return f"{checkpoint_dir(spark)}/retailspark-output"
