@@ -21,9 +21,10 @@ class Catalog:
     """Named DataFrames of one data set; derived frames are memoised."""
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, suffix: str = ".parquet"):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
+        self.suffix = suffix
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
 
@@ -34,7 +35,7 @@ class Catalog:
     def path(self, name: str) -> str:
         if self.root is None:
             raise KeyError(f"table {name!r} not given and no data folder set")
-        return f"{self.root}/{name}.parquet"
+        return f"{self.root}/{name}{self.suffix}"
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -56,7 +57,7 @@ class Catalog:
 
     def with_frames(self, **frames: DataFrame) -> "Catalog":
         merged = {**self._frames, **frames}
-        return Catalog(self.spark, self.root, merged)
+        return Catalog(self.spark, self.root, merged, self.suffix)
 
     @property
     def tables(self) -> tuple[str, ...]:

@@ -44,3 +44,24 @@ def is_complete(spark, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_subdirs(spark, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def latest_version(spark, path: str, prefix: str = "version=") -> int | None:
+    """Highest complete ``version=<n>`` folder below ``path``."""
+    done = [int(n[len(prefix):]) for n in list_subdirs(spark, path)
+            if n.startswith(prefix) and is_complete(spark, f"{path}/{n}")]
+    return max(done) if done else None
