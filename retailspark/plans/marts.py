@@ -25,7 +25,7 @@ from retailspark.functions.exprs import (SHIPPED_STATUSES, days_between, flag, g
 from retailspark.operators.joins import dimension_join, key_profile
 from retailspark.plans.common import (distinct_inventory, distinct_orders, distinct_returns,
                                       lines, order_line_totals, order_revenue, product_lifetime)
-from retailspark.session import output_root
+from retailspark.session import output_root, run_concurrently
 from retailspark.sources.catalog import Catalog, job
 from retailspark.sources.sinks import write_parquet
 
@@ -294,8 +294,9 @@ def build_all_marts(t: Catalog, out_dir: str | None = None, strict: bool = True)
     """
     root = output_root(t.spark, out_dir)
     dimension_key_check(t, strict=strict)
-    rows = []
-    for name, (build, partition_by) in MART_BUILDERS.items():
-        n = write_parquet(build(t), f"{root}/marts/{name}", partition_by)
-        rows.append((name, n))
+    def task(name, build, partition_by):
+        return name, write_parquet(build(t), f"{root}/marts/{name}", partition_by)
+
+    rows = run_concurrently([lambda n=n, b=b, p=p: task(n, b, p)
+                             for n, (b, p) in MART_BUILDERS.items()])
     return t.spark.createDataFrame(rows, "mart_name string, n_rows bigint")

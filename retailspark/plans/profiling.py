@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from retailspark.functions.exprs import count_if
 from retailspark.plans.common import distinct_orders
-from retailspark.session import output_root
+from retailspark.session import output_root, run_concurrently
 from retailspark.sources.catalog import Catalog, job
 from retailspark.sources.schemas import SHOP_TABLES
 from retailspark.sources.sinks import write_parquet
@@ -400,8 +400,10 @@ def profile_report(t: Catalog, out_dir: str | None = None) -> DataFrame:
     returned index lists profile name, rows and location.
     """
     root = output_root(t.spark, out_dir)
-    rows = []
-    for name, fn in PROFILES.items():
+
+    def task(name, fn):
         path = f"{root}/profile/{name}"
-        rows.append((name, write_parquet(fn(t), path), path))
+        return name, write_parquet(fn(t), path), path
+
+    rows = run_concurrently([lambda n=n, f=f: task(n, f) for n, f in PROFILES.items()])
     return t.spark.createDataFrame(rows, "profile_name string, n_rows bigint, path string")

@@ -64,3 +64,20 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
     return f"{checkpoint_dir(spark)}/retailspark-output"
+
+
+def run_concurrently(tasks, max_workers: int = 8) -> list:
+    """Run independent Spark actions from several driver threads.
+
+    Each task is a zero-argument callable that triggers its own job(s);
+    Spark schedules the jobs side by side, so small jobs fill idle cores
+    instead of waiting for each other.  Results keep the task order; the
+    first exception is raised after all tasks finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    tasks = list(tasks)
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
