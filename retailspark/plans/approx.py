@@ -1,9 +1,10 @@
 """Approximate statistics for dashboards over very large order tables.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles are both
-mergeable sketches: each task builds a small sketch and only the sketches
-are shuffled, so the cost does not depend on how many distinct customers
-or order values exist.
+HyperLogLog distinct counts (Apache DataSketches, exact-list mode for small
+groups, about 1% relative error for large ones) and Greenwald-Khanna
+quantiles are both mergeable sketches: each task builds a small sketch and
+only the sketches are shuffled, so the cost does not depend on how many
+distinct customers or order values exist.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from retailspark.operators.joins import dimension_join
 from retailspark.plans.common import distinct_orders, eligible_orders
 from retailspark.sources.catalog import Catalog, job
 
-# Relative standard deviation of the HyperLogLog++ sketch (1%: well inside 5%).
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog sketch size: 2^14 buckets, about 0.8% relative error.
+HLL_LG_K = 14
 # Accuracy of the quantile sketch: rank error about 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
 @job
-def approx_distinct_customers_monthly(t: Catalog, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_monthly(t: Catalog, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct ordering customers per month and order source.
 
     Repeated order rows carry the same customer, so the raw rows are
@@ -30,7 +31,8 @@ def approx_distinct_customers_monthly(t: Catalog, rsd: float = DISTINCT_RSD) ->
     """
     o = t.shop_orders.where(F.col("customer_id").isNotNull())
     return o.groupBy(F.trunc("order_date", "month").alias("month"), "order_source").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double")
+        .alias("est_customers"))
 
 
 @job
