@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from retailspark.functions.exprs import nonzero_ratio
 from retailspark.operators.joins import dimension_join
-from retailspark.operators.ranking import interpolated_quantiles, order_statistics
+from retailspark.operators.ranking import (interpolated_quantiles, order_statistics,
+                                            value_histogram)
 from retailspark.plans.common import distinct_orders, eligible_orders
+from retailspark.session import checkpoint_dir, run_concurrently
 from retailspark.sources.catalog import Catalog, job
 
 TRAIN_END = "2022-12-31"
@@ -114,20 +116,32 @@ def _frequency_cuts(base: DataFrame, n: int) -> list[tuple[int, int]]:
     """For each p, the (frequency, customer_id) pair at rank floor(1 + (n-1)p).
 
     A customer's rank by (frequency, customer_id) exceeds 1 + (n-1)p exactly
-    when its pair is greater than that pair.  Each pair is found by two
-    order statistics: the frequency at that rank, then the customer id at
-    the remaining offset among customers with that frequency.
+    when its pair is greater than that pair.  The frequency at that rank and
+    the customers below it come from the frequency histogram (few distinct
+    values); the customer id at the remaining offset among customers with
+    that frequency is an exact order statistic of that group.
     """
     import math
     ranks = [math.floor(1 + (n - 1) * p) for p in QUINTILE_PROBS]
-    freq_at = order_statistics(base, "frequency", ranks)
-    cuts = []
-    for r in ranks:
+    hist = value_histogram(base, "frequency")
+    if hist is None:
+        freq_at = order_statistics(base, "frequency", ranks)
+        below = {r: base.where(F.col("frequency") < int(freq_at[r])).count() for r in ranks}
+    else:
+        freq_at, below, seen = {}, {}, 0
+        for value, count in hist:
+            for r in ranks:
+                if r not in freq_at and r <= seen + count:
+                    freq_at[r], below[r] = value, seen
+            seen += count
+
+    def cut(r):
         f = int(freq_at[r])
-        below = base.where(F.col("frequency") < f).count()
-        cid = order_statistics(base.where(F.col("frequency") == f), "customer_id", [r - below])
-        cuts.append((f, int(cid[r - below])))
-    return cuts
+        group = base.where(F.col("frequency") == f)
+        cid = order_statistics(group, "customer_id", [r - below[r]])
+        return f, int(cid[r - below[r]])
+
+    return run_concurrently([lambda r=r: cut(r) for r in ranks])
 
 
 @job
@@ -137,18 +151,20 @@ def rfm_segments(t: Catalog) -> DataFrame:
     The per-customer table is checkpointed to the shared checkpoint folder
     once, because the quantile passes read it several times.
     """
-    from retailspark.session import checkpoint_dir
     checkpoint_dir(t.spark)
     base = rfm_base(t).checkpoint(eager=True)
-    n, m_edges = interpolated_quantiles(base, "monetary", QUINTILE_PROBS)
+    n = base.count()
     if n == 0:
         empty = base.select("customer_id", "recency", "frequency", "monetary",
                             *[F.lit(None).cast("int").alias(c)
                               for c in ("r_score", "f_score", "m_score", "rfm_total")],
                             F.lit(None).cast("string").alias("segment"))
         return empty
-    _, r_edges = interpolated_quantiles(base, "recency", QUINTILE_PROBS)
-    cuts = _frequency_cuts(base, n)
+    # the three searches are independent: run their small jobs side by side
+    (_, m_edges), (_, r_edges), cuts = run_concurrently([
+        lambda: interpolated_quantiles(base, "monetary", QUINTILE_PROBS),
+        lambda: interpolated_quantiles(base, "recency", QUINTILE_PROBS),
+        lambda: _frequency_cuts(base, n)])
     f_score = F.lit(1)
     for f, cid in cuts:
         above = (F.col("frequency") > f) | ((F.col("frequency") == f) & (F.col("customer_id") > cid))
