@@ -259,8 +259,13 @@ class DimensionKeyError(ValueError):
 
 
 @job
-def dimension_key_check(t: Catalog, strict: bool = False) -> DataFrame:
-    """Check that each dimension key is unique and non-null before the mart joins."""
+def dimension_key_check(t: Catalog, strict: bool = False, out_dir: str | None = None
+                        ) -> DataFrame:
+    """Check that each dimension key is unique and non-null before the mart joins.
+
+    With ``out_dir`` the check rows are written to ``<out_dir>/dimension_key_check``
+    first; in strict mode a failed check then raises :class:`DimensionKeyError`.
+    """
     parts = [key_profile(t.table(name), key).select(
         F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "*")
         for name, key in DIMENSION_KEYS]
@@ -269,6 +274,10 @@ def dimension_key_check(t: Catalog, strict: bool = False) -> DataFrame:
         out = out.unionByName(p)
     out = out.withColumn("passed", (F.col("n_rows") == F.col("n_keys")) &
                          (F.col("n_null_keys") == 0))
+    if out_dir:
+        path = f"{out_dir.rstrip('/')}/dimension_key_check"
+        write_parquet(out, path)
+        out = t.spark.read.parquet(path)
     if strict:
         failed = [r.table_name for r in out.where(~F.col("passed")).collect()]
         if failed:
@@ -293,7 +302,7 @@ def build_all_marts(t: Catalog, out_dir: str | None = None, strict: bool = True)
     year.  Every mart overwrites its folder, so a rerun is safe.
     """
     root = output_root(t.spark, out_dir)
-    dimension_key_check(t, strict=strict)
+    dimension_key_check(t, strict=strict, out_dir=root)
     def task(name, build, partition_by):
         return name, write_parquet(build(t), f"{root}/marts/{name}", partition_by)
 

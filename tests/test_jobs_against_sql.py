@@ -35,6 +35,7 @@ CASES = [
     ("traffic_source_summary", customer_analysis.traffic_source_summary),
     ("aov_by_region", customer_analysis.aov_by_region),
     ("rfm_segments", customer_analysis.rfm_segments),
+    ("channel_quality", customer_analysis.channel_quality),
     ("promo_type_overview", promotion_analysis.promo_type_overview),
     ("top_promotions", promotion_analysis.top_promotions),
     ("promo_adjusted_roi_lowest", promotion_analysis.promo_adjusted_roi_lowest),
