@@ -138,3 +138,27 @@ def region_segment_top(t: Catalog, n: int = 10) -> DataFrame:
     pairs = seg.groupBy("region", "segment").agg(F.sum("revenue").alias("revenue"))
     best = top_n(pairs, n, "revenue", ["region", "segment"])
     return best.select(F.col("rank").cast("int"), "region", "segment", "revenue")
+
+
+@job
+def return_rate_by_segment(t: Catalog) -> DataFrame:
+    """Return rate per product segment, by rows and by quantity."""
+    p = product_lifetime(t)
+    out = p.groupBy("segment").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("units_sold").alias("units_sold"),
+        F.sum("n_returns").alias("n_returns"), F.sum("return_qty").alias("return_qty"))
+    return out.select("segment", "n_lines", "units_sold", "n_returns", "return_qty",
+                      nonzero_ratio("n_returns", "n_lines").alias("return_rate_rows"),
+                      nonzero_ratio("return_qty", "units_sold").alias("return_rate_qty"))
+
+
+@job
+def wrong_size_share(t: Catalog, reason: str = "wrong_size") -> DataFrame:
+    """Share of one return reason among returns, per category and size
+    (one column per size S, M, L, XL; null where a cell has no returns)."""
+    mix = return_reason_mix(t)
+    cells = mix.groupBy("category", "size").agg(
+        F.sum(F.when(F.col("return_reason") == reason, F.col("share")).otherwise(0.0))
+        .alias("share"))
+    wide = cells.groupBy("category").pivot("size", list(SIZES)).agg(F.first("share"))
+    return wide.select("category", *SIZES)

@@ -1,8 +1,9 @@
 """Catalog of shop tables and the ``job`` calling convention.
 
 A :class:`Catalog` hands out the raw tables of one data folder as lazy
-DataFrames (``{root}/{name}.parquet``), or wraps DataFrames built
-elsewhere (tests, streaming micro-batches).  Every job is written as
+DataFrames (``{root}/{name}.parquet``; with ``suffix=".csv"`` CSV files
+with a header, types inferred, as the profiler reads them), or wraps
+DataFrames built elsewhere (tests, streaming micro-batches).  Every job is written as
 ``fn(catalog, **params)`` and decorated with :func:`job`, which also lets
 it be called as ``fn(spark, data_dir, **params)``.
 """
@@ -39,7 +40,12 @@ class Catalog:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.path(name))
+            if self.suffix == ".csv":
+                # raw text files: types are whatever the reader infers
+                reader = self.spark.read.option("header", True).option("inferSchema", True)
+                self._frames[name] = reader.csv(self.path(name))
+            else:
+                self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
     __getitem__ = table

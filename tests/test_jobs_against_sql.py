@@ -28,6 +28,7 @@ CASES = [
     ("product_action_quadrant", product_analysis.product_action_quadrant),
     ("top_products_revenue", product_analysis.top_products_revenue),
     ("region_segment_top", product_analysis.region_segment_top),
+    ("return_rate_by_segment", product_analysis.return_rate_by_segment),
     ("customer_demographics", customer_analysis.customer_demographics),
     ("device_payment_revenue", customer_analysis.device_payment_revenue),
     ("payment_cancel_rate", customer_analysis.payment_cancel_rate),
