@@ -56,3 +56,11 @@ def test_job_matches_sql(spark, sf001, name, fn):
 @pytest.mark.parametrize("name,fn", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, fn):
     assert_matches_sql(fn(spark, odd_dir), reference_sql.read(name), odd_dir)
+
+
+def test_daily_ops_activity_matches_sql(spark, sf001, odd_dir):
+    sql = reference_sql.read("daily_ops_activity")
+    for d in (sf001, odd_dir):
+        ops = marts.mart_daily_ops(spark, d)
+        activity = ops.select(*ops.columns[:ops.columns.index("is_train_period") + 1])
+        assert_matches_sql(activity, sql, d)
