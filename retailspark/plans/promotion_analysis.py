@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from retailspark.functions.exprs import nonzero_ratio
 from retailspark.operators.joins import dimension_join
 from retailspark.operators.topk import top_n
-from retailspark.plans.common import distinct_returns, lines
+from retailspark.functions.exprs import flag
+from retailspark.plans.common import distinct_orders, distinct_returns, lines
 from retailspark.plans.marts import promotion_usage
 from retailspark.sources.catalog import Catalog, job
 
@@ -83,3 +84,33 @@ def promo_return_link(t: Catalog) -> DataFrame:
     return out.select("with_promo", "n_lines", "n_with_return",
                       (100.0 * nonzero_ratio("n_with_return", "n_lines")).alias("return_rate_pct"),
                       "revenue")
+
+
+@job
+def promo_leakage(t: Catalog) -> DataFrame:
+    """Per used promotion: lines applied outside its dates or outside its category.
+
+    A line is outside the dates when its order date is before the start or
+    after the end; outside the category when the promotion names a
+    category and the product's category differs.  Lines whose order or
+    product is unknown count as neither.
+    """
+    used = lines(t).where(F.col("promo_id").isNotNull()).select(
+        "order_id", "product_id", "promo_id", "discount_amount")
+    orders = distinct_orders(t).select("order_id", "order_date")
+    l = used.join(orders, "order_id", "left")
+    l = dimension_join(l, t.promotions.select("promo_id", "promo_type", "start_date", "end_date",
+                                              "applicable_category"), "promo_id", "inner")
+    l = dimension_join(l, t.products.select("product_id", "category"), "product_id")
+    outside_dates = flag((F.col("order_date") < F.col("start_date")) |
+                         (F.col("order_date") > F.col("end_date")))
+    wrong_cat = flag(F.col("applicable_category").isNotNull() &
+                     (F.col("category") != F.col("applicable_category")))
+    out = l.groupBy("promo_id", "promo_type").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(outside_dates).cast("long").alias("n_outside_dates"),
+        F.sum(wrong_cat).cast("long").alias("n_wrong_category"),
+        F.coalesce(F.sum(F.when(outside_dates == 1, F.col("discount_amount"))), F.lit(0.0))
+        .alias("discount_outside_dates"))
+    return out.withColumn("pct_outside_dates",
+                          100.0 * nonzero_ratio("n_outside_dates", "n_lines"))

@@ -3,8 +3,8 @@ regular tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from retailspark.plans import (clean, customer_analysis, events, marts, product_analysis,
-                               promotion_analysis)
+from retailspark.plans import (clean, customer_analysis, events, marts, operations,
+                               product_analysis, promotion_analysis)
 from retailspark.plans import sql as reference_sql
 from retailspark.plans.forecast import holt_winters, shares
 from conftest import assert_matches_sql
@@ -42,6 +42,8 @@ CASES = [
     ("promo_adjusted_roi_lowest", promotion_analysis.promo_adjusted_roi_lowest),
     ("promo_calendar", promotion_analysis.promo_calendar),
     ("promo_return_link", promotion_analysis.promo_return_link),
+    ("promo_leakage", promotion_analysis.promo_leakage),
+    ("delivery_lead_time_by_region", operations.delivery_lead_time_by_region),
     ("discount_return_correlation", events.discount_return_correlation),
     ("monthly_refund_series", holt_winters.monthly_refund_series),
     ("daily_share_features", shares.daily_share_features),
