@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailspark.functions.exprs import count_if
+from retailspark.operators.ranking import COLLECT_LIMIT, interpolated_quantiles
 from retailspark.plans.common import distinct_orders
 from retailspark.session import output_root, run_concurrently
 from retailspark.sources.catalog import Catalog, job
@@ -192,14 +193,20 @@ def profile_high_cardinality(t: Catalog, tables: Sequence[str] | None = None,
         *key, "n_distinct", "n_singletons", "top_values", "bottom_values")
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
 @job
 def profile_numeric(t: Catalog, tables: Sequence[str] | None = None,
-                    exact: bool = True) -> DataFrame:
+                    exact: bool = True, max_histogram: int = COLLECT_LIMIT) -> DataFrame:
     """count, mean, std, min, quartiles, max, zeros and negatives per numeric column.
 
-    Quartiles interpolate linearly between order statistics.  They are
-    read from a (value, count) histogram per column; ``exact=False`` uses
-    a quantile sketch instead, for near-unique columns of huge tables.
+    Quartiles interpolate linearly between order statistics.  Columns with
+    few distinct values read them from a (value, count) histogram, whose
+    size the distinct-count sketch bounds by ``max_histogram``; the others
+    (ids, money) find the order statistics by distributed narrowing, so no
+    task or driver ever holds all values of a column.  ``exact=False`` uses
+    a quantile sketch for every column instead.
     """
     parts = []
     for n in _tables(t, tables):
@@ -213,13 +220,16 @@ def profile_numeric(t: Catalog, tables: Sequence[str] | None = None,
         F.count("value").alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"),
-        count_if(F.col("value") == 0).alias("n_zero"), count_if(F.col("value") < 0).alias("n_negative"))
+        count_if(F.col("value") == 0).alias("n_zero"), count_if(F.col("value") < 0).alias("n_negative"),
+        F.approx_count_distinct("value", 0.05).alias("_distinct"))
     if exact:
-        hist = m.where(F.col("value").isNotNull()).groupBy(*key, "value").agg(
-            F.count(F.lit(1)).alias("_c"))
-        q = hist.groupBy(*key).agg(F.percentile("value", [0.25, 0.5, 0.75], F.col("_c")).alias("q"))
+        # one row per column: collected once, so the melted scan runs once
+        # for the moments and the choice of quartile method
+        rows = moments.collect()
+        q = _exact_quartiles(t, m, rows, key, max_histogram)
+        moments = t.spark.createDataFrame(rows, moments.schema)
     else:
-        q = m.groupBy(*key).agg(F.percentile_approx("value", [0.25, 0.5, 0.75], 10000).alias("q"))
+        q = m.groupBy(*key).agg(F.percentile_approx("value", list(QUARTILES), 10000).alias("q"))
     out = moments.join(q, key, "left")
     return out.select(*key, "n", "mean", "std", "min", F.col("q")[0].alias("q25"),
                       F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max",
@@ -227,6 +237,43 @@ def profile_numeric(t: Catalog, tables: Sequence[str] | None = None,
                       F.coalesce("n_negative", F.lit(0)).cast("long").alias("n_negative"))
 
 
+def _exact_quartiles(t: Catalog, m: DataFrame, sizes: list, key: list[str],
+                     max_histogram: int) -> DataFrame:
+    """(table_name, column_name, q) with exact interpolated quartiles.
+
+    The per-column counts (one row per column) decide the method: a
+    grouped weighted percentile over the histogram where the column has at
+    most ``max_histogram / 2`` distinct values by the sketch, otherwise
+    narrowing order statistics on that one column, run side by side.
+    """
+    few = [(r["table_name"], r["column_name"]) for r in sizes
+           if r["n"] > 0 and r["_distinct"] <= max_histogram // 2]
+    many = [(r["table_name"], r["column_name"], r["n"]) for r in sizes
+            if r["n"] > 0 and r["_distinct"] > max_histogram // 2]
+    schema = "table_name string, column_name string, q array<double>"
+    frames = []
+    if few:
+        wanted = F.lit(False)
+        for table, column in few:
+            wanted = wanted | ((F.col("table_name") == table) & (F.col("column_name") == column))
+        hist = m.where(wanted & F.col("value").isNotNull()).groupBy(*key, "value").agg(
+            F.count(F.lit(1)).alias("_c"))
+        frames.append(hist.groupBy(*key).agg(
+            F.percentile("value", list(QUARTILES), F.col("_c")).alias("q")))
+
+    def narrowed(table, column, n):
+        values = t.table(table).select(F.col(column).cast("double").alias("v"))
+        _, q = interpolated_quantiles(values, "v", QUARTILES, n=n, collect_limit=max_histogram)
+        return table, column, q
+
+    rows = run_concurrently([lambda a=a: narrowed(*a) for a in many])
+    if rows:
+        frames.append(t.spark.createDataFrame(rows, schema))
+    if not frames:
+        return t.spark.createDataFrame([], schema)
+    return _union(frames)
+
+
 @job
 def profile_dates(t: Catalog, tables: Sequence[str] | None = None, as_of: str = AS_OF) -> DataFrame:
     """First, last, distinct, unparsable and future values of every date column."""

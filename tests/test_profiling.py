@@ -122,3 +122,20 @@ def test_rules_fk_cardinality_status(spark, odd_dir, frames):
     assert sorted(grand.n_orders.tolist()) == [n_orders, n_orders]
     ship = m[(m.matrix == "shipment") & m.order_status.notna() & m.flag.notna()]
     assert ship.n_orders.sum() == n_orders
+
+
+def test_numeric_narrowed_quartiles(spark, odd_dir, frames):
+    # a tiny histogram limit sends every column through the narrowing path
+    got = by_key(profiling.profile_numeric(spark, odd_dir, tables=TABLES, max_histogram=8)
+                 .toPandas(), ["table_name", "column_name"])
+    for name in TABLES:
+        df = frames[name]
+        for c in df.columns:
+            if not pd.api.types.is_numeric_dtype(df[c]):
+                continue
+            s = df[c].dropna().astype(float)
+            if len(s) == 0:
+                continue
+            r = got[(name, c)]
+            for col, p in (("q25", .25), ("median", .5), ("q75", .75)):
+                assert np.isclose(r[col], s.quantile(p)), (name, c, col)
