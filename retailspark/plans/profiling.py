@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailspark.functions.exprs import count_if
-from retailspark.operators.ranking import COLLECT_LIMIT, interpolated_quantiles
+from retailspark.operators.ranking import (APPROX_ACCURACY, COLLECT_LIMIT, GRID,
+                                           grouped_interpolated_quantiles)
 from retailspark.plans.common import distinct_orders
 from retailspark.session import output_root, run_concurrently
 from retailspark.sources.catalog import Catalog, job
@@ -204,9 +205,9 @@ def profile_numeric(t: Catalog, tables: Sequence[str] | None = None,
     Quartiles interpolate linearly between order statistics.  Columns with
     few distinct values read them from a (value, count) histogram, whose
     size the distinct-count sketch bounds by ``max_histogram``; the others
-    (ids, money) find the order statistics by distributed narrowing, so no
-    task or driver ever holds all values of a column.  ``exact=False`` uses
-    a quantile sketch for every column instead.
+    (ids, money) find the order statistics by distributed narrowing, all
+    columns in the same passes, so no task or driver ever holds all values
+    of a column.  ``exact=False`` uses a quantile sketch instead.
     """
     parts = []
     for n in _tables(t, tables):
@@ -221,13 +222,15 @@ def profile_numeric(t: Catalog, tables: Sequence[str] | None = None,
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"),
         count_if(F.col("value") == 0).alias("n_zero"), count_if(F.col("value") < 0).alias("n_negative"),
-        F.approx_count_distinct("value", 0.05).alias("_distinct"))
+        F.approx_count_distinct("value", 0.05).alias("_distinct"),
+        *([F.percentile_approx("value", [j / GRID for j in range(GRID + 1)], APPROX_ACCURACY)
+           .alias("_grid")] if exact else []))
     if exact:
         # one row per column: collected once, so the melted scan runs once
         # for the moments and the choice of quartile method
         rows = moments.collect()
         q = _exact_quartiles(t, m, rows, key, max_histogram)
-        moments = t.spark.createDataFrame(rows, moments.schema)
+        moments = t.spark.createDataFrame(rows, moments.schema).drop("_grid")
     else:
         q = m.groupBy(*key).agg(F.percentile_approx("value", list(QUARTILES), 10000).alias("q"))
     out = moments.join(q, key, "left")
@@ -241,37 +244,18 @@ def _exact_quartiles(t: Catalog, m: DataFrame, sizes: list, key: list[str],
                      max_histogram: int) -> DataFrame:
     """(table_name, column_name, q) with exact interpolated quartiles.
 
-    The per-column counts (one row per column) decide the method: a
-    grouped weighted percentile over the histogram where the column has at
-    most ``max_histogram / 2`` distinct values by the sketch, otherwise
-    narrowing order statistics on that one column, run side by side.
+    All columns are searched together over the melted rows: columns with
+    few distinct values (by the sketch in ``sizes``, one row per column)
+    are read from their (value, count) pairs, the others are narrowed
+    around the wanted ranks in shared grouped passes, starting from the
+    sketch quantile grid of the moments pass.
     """
-    few = [(r["table_name"], r["column_name"]) for r in sizes
-           if r["n"] > 0 and r["_distinct"] <= max_histogram // 2]
-    many = [(r["table_name"], r["column_name"], r["n"]) for r in sizes
-            if r["n"] > 0 and r["_distinct"] > max_histogram // 2]
+    n = {(r["table_name"], r["column_name"]): r["n"] for r in sizes if r["n"]}
+    d = {(r["table_name"], r["column_name"]): r["_distinct"] for r in sizes if r["n"]}
+    grid = {(r["table_name"], r["column_name"]): r["_grid"] for r in sizes if r["n"]}
+    q = grouped_interpolated_quantiles(m, key, "value", QUARTILES, n, max_histogram, d, grid)
     schema = "table_name string, column_name string, q array<double>"
-    frames = []
-    if few:
-        wanted = F.lit(False)
-        for table, column in few:
-            wanted = wanted | ((F.col("table_name") == table) & (F.col("column_name") == column))
-        hist = m.where(wanted & F.col("value").isNotNull()).groupBy(*key, "value").agg(
-            F.count(F.lit(1)).alias("_c"))
-        frames.append(hist.groupBy(*key).agg(
-            F.percentile("value", list(QUARTILES), F.col("_c")).alias("q")))
-
-    def narrowed(table, column, n):
-        values = t.table(table).select(F.col(column).cast("double").alias("v"))
-        _, q = interpolated_quantiles(values, "v", QUARTILES, n=n, collect_limit=max_histogram)
-        return table, column, q
-
-    rows = run_concurrently([lambda a=a: narrowed(*a) for a in many])
-    if rows:
-        frames.append(t.spark.createDataFrame(rows, schema))
-    if not frames:
-        return t.spark.createDataFrame([], schema)
-    return _union(frames)
+    return t.spark.createDataFrame([(a, b, v) for (a, b), v in q.items()], schema)
 
 
 @job
