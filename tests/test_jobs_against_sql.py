@@ -44,6 +44,7 @@ CASES = [
     ("promo_return_link", promotion_analysis.promo_return_link),
     ("promo_leakage", promotion_analysis.promo_leakage),
     ("delivery_lead_time_by_region", operations.delivery_lead_time_by_region),
+    ("inventory_health", operations.inventory_health),
     ("discount_return_correlation", events.discount_return_correlation),
     ("monthly_refund_series", holt_winters.monthly_refund_series),
     ("daily_share_features", shares.daily_share_features),
