@@ -229,7 +229,7 @@ def profile_numeric(t: Catalog, tables: Sequence[str] | None = None,
         # one row per column: collected once, so the melted scan runs once
         # for the moments and the choice of quartile method
         rows = moments.collect()
-        q = _exact_quartiles(t, m, rows, key, max_histogram)
+        q = _exact_quartiles(t, rows, key, max_histogram)
         moments = t.spark.createDataFrame(rows, moments.schema).drop("_grid")
     else:
         q = m.groupBy(*key).agg(F.percentile_approx("value", list(QUARTILES), 10000).alias("q"))
@@ -240,22 +240,36 @@ def profile_numeric(t: Catalog, tables: Sequence[str] | None = None,
                       F.coalesce("n_negative", F.lit(0)).cast("long").alias("n_negative"))
 
 
-def _exact_quartiles(t: Catalog, m: DataFrame, sizes: list, key: list[str],
+def _exact_quartiles(t: Catalog, sizes: list, key: list[str],
                      max_histogram: int) -> DataFrame:
     """(table_name, column_name, q) with exact interpolated quartiles.
 
-    All columns are searched together over the melted rows: columns with
-    few distinct values (by the sketch in ``sizes``, one row per column)
-    are read from their (value, count) pairs, the others are narrowed
-    around the wanted ranks in shared grouped passes, starting from the
-    sketch quantile grid of the moments pass.
+    Columns with few distinct values (by the sketch in ``sizes``, one row
+    per column) are read from their (value, count) pairs; the others are
+    narrowed around the wanted ranks in shared grouped passes, starting
+    from the sketch quantile grid of the moments pass.  The two sets run
+    side by side, each over a melt of only its own columns, so every pass
+    scans just the columns it searches.
     """
-    n = {(r["table_name"], r["column_name"]): r["n"] for r in sizes if r["n"]}
-    d = {(r["table_name"], r["column_name"]): r["_distinct"] for r in sizes if r["n"]}
-    grid = {(r["table_name"], r["column_name"]): r["_grid"] for r in sizes if r["n"]}
-    q = grouped_interpolated_quantiles(m, key, "value", QUARTILES, n, max_histogram, d, grid)
+    by_col = {(r["table_name"], r["column_name"]): r for r in sizes if r["n"]}
+    few = [c for c, r in by_col.items() if r["_distinct"] <= max_histogram // 2]
+    many = [c for c in by_col if c not in few]
+
+    def search(cols):
+        if not cols:
+            return {}
+        parts = []
+        for table in dict.fromkeys(a for a, _ in cols):
+            parts.append(_melt(t.table(table), table, [c for a, c in cols if a == table], "double"))
+        pick = lambda field: {c: by_col[c][field] for c in cols}
+        return grouped_interpolated_quantiles(_union(parts), key, "value", QUARTILES, pick("n"),
+                                              max_histogram, pick("_distinct"), pick("_grid"))
+
+    found = {}
+    for part in run_concurrently([lambda: search(few), lambda: search(many)]):
+        found.update(part)
     schema = "table_name string, column_name string, q array<double>"
-    return t.spark.createDataFrame([(a, b, v) for (a, b), v in q.items()], schema)
+    return t.spark.createDataFrame([(a, b, v) for (a, b), v in found.items()], schema)
 
 
 @job
