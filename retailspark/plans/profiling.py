@@ -109,16 +109,24 @@ def profile_shape(t: Catalog, tables: Sequence[str] | None = None) -> DataFrame:
 
 
 @job
-def profile_schema(t: Catalog, tables: Sequence[str] | None = None) -> DataFrame:
-    """Types as the reader reports them, with a warning for date-like text columns."""
+def profile_schema(t: Catalog, tables: Sequence[str] | None = None, n_samples: int = 3) -> DataFrame:
+    """Types as the reader reports them, with a warning for date-like text
+    columns and, for those, the first ``n_samples`` non-null values so a
+    reader can see the date layout.  Only warned columns are sampled."""
     rows = []
     for n in _tables(t, tables):
-        for i, f in enumerate(t.table(n).schema.fields, start=1):
+        df = t.table(n)
+        for i, f in enumerate(df.schema.fields, start=1):
             text = isinstance(f.dataType, T.StringType)
-            rows.append((n, f.name, i, f.dataType.simpleString(), "date" in f.name.lower() and text))
+            warn = "date" in f.name.lower() and text
+            samples = None
+            if warn:
+                samples = [r[0] for r in df.select(f.name).where(F.col(f.name).isNotNull())
+                           .limit(n_samples).collect()]
+            rows.append((n, f.name, i, f.dataType.simpleString(), warn, samples))
     return t.spark.createDataFrame(
         rows, "table_name string, column_name string, ordinal int, inferred_type string, "
-              "date_like_text boolean")
+              "date_like_text boolean, sample_values array<string>")
 
 
 @job
