@@ -1,7 +1,10 @@
 """Spark session defaults for the shop jobs.
 
 The defaults favour large inputs: adaptive execution with skew-join
-splitting and partition coalescing, UTC session time, no web UI.
+splitting and partition coalescing, UTC session time, no web UI, and
+streaming state in RocksDB (on local disk, checkpointed as changelogs)
+rather than on the executor heap, because the order stream keeps one
+entry per order.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
