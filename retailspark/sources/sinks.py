@@ -60,8 +60,11 @@ def list_subdirs(spark, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def latest_version(spark, path: str, prefix: str = "version=") -> int | None:
-    """Highest complete ``version=<n>`` folder below ``path``."""
+def latest_version(spark, path: str, prefix: str = "version=",
+                   before: int | None = None) -> int | None:
+    """Highest complete ``version=<n>`` folder below ``path``, only counting
+    versions smaller than ``before`` when it is given."""
     done = [int(n[len(prefix):]) for n in list_subdirs(spark, path)
             if n.startswith(prefix) and is_complete(spark, f"{path}/{n}")]
+    done = [v for v in done if before is None or v < before]
     return max(done) if done else None

@@ -76,3 +76,15 @@ def test_incremental_mart_equals_full_rebuild(spark, scratch_dir, sf0001):
     want = mart_orders(spark, sf0001).select(*incremental_orders.MART_COLUMNS)
     assert got.count() == want.count()
     assert got.subtract(want).count() == 0 and want.subtract(got).count() == 0
+
+
+def test_order_batches_add_up_and_replays_count_once(spark, scratch_dir):
+    apply = order_stream._apply_batch(scratch_dir)
+    b0 = spark.createDataFrame([(D1, 1, 2, 10.0), (D1, 1, 1, 5.0)], order_stream.DELTA_SCHEMA)
+    b1 = spark.createDataFrame([(D1, 0, 1, 2.5), (D2, 1, 3, 7.0)], order_stream.DELTA_SCHEMA)
+    apply(b0, 0)
+    apply(b1, 1)
+    apply(b1, 1)  # the same batch again, as after a stop before its commit
+    got = {r.order_date: (r.n_orders, r.n_lines, r.revenue)
+           for r in order_stream.read_daily_revenue(spark, scratch_dir).collect()}
+    assert got == {D1: (2, 4, 17.5), D2: (1, 3, 7.0)}
