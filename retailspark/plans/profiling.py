@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailspark.functions.exprs import count_if
-from retailspark.operators.ranking import (APPROX_ACCURACY, COLLECT_LIMIT, GRID,
-                                           grouped_interpolated_quantiles)
+from retailspark.operators.ranking import COLLECT_LIMIT, grouped_interpolated_quantiles
 from retailspark.plans.common import distinct_orders
 from retailspark.session import output_root, run_concurrently
 from retailspark.sources.catalog import Catalog, job
@@ -203,19 +202,25 @@ def profile_high_cardinality(t: Catalog, tables: Sequence[str] | None = None,
 
 
 QUARTILES = (0.25, 0.5, 0.75)
+# distinct values one task may hold in an exact percentile's value map
+MAX_VALUE_MAP = 1_000_000
 
 
 @job
 def profile_numeric(t: Catalog, tables: Sequence[str] | None = None,
-                    exact: bool = True, max_histogram: int = COLLECT_LIMIT) -> DataFrame:
+                    exact: bool = True, max_histogram: int = COLLECT_LIMIT,
+                    max_value_map: int = MAX_VALUE_MAP) -> DataFrame:
     """count, mean, std, min, quartiles, max, zeros and negatives per numeric column.
 
-    Quartiles interpolate linearly between order statistics.  Columns with
-    few distinct values read them from a (value, count) histogram, whose
-    size the distinct-count sketch bounds by ``max_histogram``; the others
-    (ids, money) find the order statistics by distributed narrowing, all
-    columns in the same passes, so no task or driver ever holds all values
-    of a column.  ``exact=False`` uses a quantile sketch instead.
+    Quartiles interpolate linearly between order statistics.  A column
+    whose distinct-count sketch stays within ``max_value_map`` gets them
+    from Spark's exact weighted percentile over its (value, count)
+    histogram, which holds at most that many values in one task.  Wider
+    columns (ids and money on large tables) find the order statistics by
+    distributed narrowing, all of them in the same passes, collecting at
+    most ``max_histogram`` values per bracket, so no task or driver ever
+    holds all values of such a column.  ``exact=False`` uses a quantile
+    sketch instead.
     """
     parts = []
     for n in _tables(t, tables):
@@ -230,15 +235,13 @@ def profile_numeric(t: Catalog, tables: Sequence[str] | None = None,
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"),
         count_if(F.col("value") == 0).alias("n_zero"), count_if(F.col("value") < 0).alias("n_negative"),
-        F.approx_count_distinct("value", 0.05).alias("_distinct"),
-        *([F.percentile_approx("value", [j / GRID for j in range(GRID + 1)], APPROX_ACCURACY)
-           .alias("_grid")] if exact else []))
+        F.approx_count_distinct("value", 0.05).alias("_distinct"))
     if exact:
         # one row per column: collected once, so the melted scan runs once
         # for the moments and the choice of quartile method
         rows = moments.collect()
-        q = _exact_quartiles(t, rows, key, max_histogram)
-        moments = t.spark.createDataFrame(rows, moments.schema).drop("_grid")
+        q = _exact_quartiles(t, rows, key, max_histogram, max_value_map)
+        moments = t.spark.createDataFrame(rows, moments.schema)
     else:
         q = m.groupBy(*key).agg(F.percentile_approx("value", list(QUARTILES), 10000).alias("q"))
     out = moments.join(q, key, "left")
@@ -248,33 +251,44 @@ def profile_numeric(t: Catalog, tables: Sequence[str] | None = None,
                       F.coalesce("n_negative", F.lit(0)).cast("long").alias("n_negative"))
 
 
-def _exact_quartiles(t: Catalog, sizes: list, key: list[str],
-                     max_histogram: int) -> DataFrame:
+def _exact_quartiles(t: Catalog, sizes: list, key: list[str], max_histogram: int,
+                     max_value_map: int) -> DataFrame:
     """(table_name, column_name, q) with exact interpolated quartiles.
 
-    Columns with few distinct values (by the sketch in ``sizes``, one row
-    per column) are read from their (value, count) pairs; the others are
-    narrowed around the wanted ranks in shared grouped passes, starting
-    from the sketch quantile grid of the moments pass.  The two sets run
-    side by side, each over a melt of only its own columns, so every pass
-    scans just the columns it searches.
+    ``sizes`` holds one row per column with its count and distinct-count
+    sketch.  Columns within the value-map bound run as one grouped
+    percentile job; the others are narrowed around the wanted ranks in
+    shared grouped passes.  The two sets run side by side, each over a
+    melt of only its own columns, so every pass scans just the columns it
+    searches.
     """
     by_col = {(r["table_name"], r["column_name"]): r for r in sizes if r["n"]}
-    few = [c for c, r in by_col.items() if r["_distinct"] <= max_histogram // 2]
-    many = [c for c in by_col if c not in few]
+    narrow = [c for c, r in by_col.items() if r["_distinct"] > max_value_map // 2]
+    mapped = [c for c in by_col if c not in narrow]
 
-    def search(cols):
-        if not cols:
-            return {}
+    def melt(cols):
         parts = []
         for table in dict.fromkeys(a for a, _ in cols):
             parts.append(_melt(t.table(table), table, [c for a, c in cols if a == table], "double"))
+        return _union(parts)
+
+    def by_map(cols):
+        if not cols:
+            return {}
+        hist = melt(cols).where(F.col("value").isNotNull()).groupBy(*key, "value").agg(
+            F.count(F.lit(1)).alias("_c"))
+        got = hist.groupBy(*key).agg(F.percentile("value", list(QUARTILES), F.col("_c")).alias("q"))
+        return {(r["table_name"], r["column_name"]): r["q"] for r in got.collect()}
+
+    def by_narrowing(cols):
+        if not cols:
+            return {}
         pick = lambda field: {c: by_col[c][field] for c in cols}
-        return grouped_interpolated_quantiles(_union(parts), key, "value", QUARTILES, pick("n"),
-                                              max_histogram, pick("_distinct"), pick("_grid"))
+        return grouped_interpolated_quantiles(melt(cols), key, "value", QUARTILES, pick("n"),
+                                              max_histogram, pick("_distinct"))
 
     found = {}
-    for part in run_concurrently([lambda: search(few), lambda: search(many)]):
+    for part in run_concurrently([lambda: by_map(mapped), lambda: by_narrowing(narrow)]):
         found.update(part)
     schema = "table_name string, column_name string, q array<double>"
     return t.spark.createDataFrame([(a, b, v) for (a, b), v in found.items()], schema)

@@ -125,8 +125,10 @@ def test_rules_fk_cardinality_status(spark, odd_dir, frames):
 
 
 def test_numeric_narrowed_quartiles(spark, odd_dir, frames):
-    # a tiny histogram limit sends every column through the narrowing path
-    got = by_key(profiling.profile_numeric(spark, odd_dir, tables=TABLES, max_histogram=8)
+    # tiny value-map and histogram limits send every column through the
+    # narrowing path, with several rounds
+    got = by_key(profiling.profile_numeric(spark, odd_dir, tables=TABLES, max_histogram=8,
+                                           max_value_map=2)
                  .toPandas(), ["table_name", "column_name"])
     for name in TABLES:
         df = frames[name]
