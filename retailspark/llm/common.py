@@ -27,6 +27,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Ids that may be sent to every executor (8 MB).
+BROADCAST_IDS = 1_000_000
+
+
+def drop_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``docs`` whose id is not among ``ids``.
+
+    The ids are stored and counted first.  Up to a bound they are broadcast, so
+    that the texts need not be shuffled; beyond it a shuffle join does the same.
+    """
+    ids = stored(ids, "dropped")
+    small = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if small else ids, id_col, "left_anti")
+
+
 def crc_fold(id_column: Column, folds: int) -> Column:
     """Fold of a row: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(id_column.cast("string").cast("binary")) % folds

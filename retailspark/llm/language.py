@@ -90,9 +90,8 @@ def profile(text: str | None) -> np.ndarray | None:
         return None
     symbols = np.concatenate([[0], symbols, [0]]).astype(np.int32)
     symbols = symbols[(symbols > 0) | np.append(symbols[1:] > 0, True)]  # one mark between words
-    counts = np.bincount((symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:])
-    codes = np.flatnonzero(counts)
-    bundle = counts[codes].astype(np.float32) @ ngram_vectors().of(codes)
+    codes, counts = np.unique((symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:], return_counts=True)
+    bundle = counts.astype(np.float32) @ ngram_vectors().of(codes)
     length = np.linalg.norm(bundle)
     return bundle / length if length else None
 
@@ -167,6 +166,8 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled rows teach; texts without any
-    letter are rejected."""
-    found = language_of(learn_profiles(docs), F.col("text"))
-    return docs.where(found["lang"] != UNDETERMINED)
+    letter are rejected.  Without labelled rows, every text with a letter stays."""
+    profiles = learn_profiles(docs.where(crc_fold(F.col("doc_id"), 4) != 2))
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(profiles, F.col("text"))["lang"] != UNDETERMINED)

@@ -1,8 +1,8 @@
 """Fast exact encoding of whole texts with a ``tokenizers`` file.
 
-Byte-pair merges never cross a word, so the library encodes each
-space-separated piece once and later texts look it up.  A text in which this
-cut could differ from the library's own goes to the library whole.
+Byte-pair merges never cross a word, so each space-separated piece is encoded
+once and later texts look it up.  A text in which this cut could differ from
+the library's own goes to the library whole.
 """
 
 from __future__ import annotations
@@ -15,10 +15,16 @@ import numpy as np
 
 from retailspark.llm.common import without_cycle_collection
 
-#: Encoded pieces kept at a time in a Python worker (about 200 bytes each).
-KEPT_PIECES = 600_000
+#: Pieces in each of the two generations kept in a Python worker (about 200
+#: bytes each).  A full generation replaces the one before it, so that pieces
+#: in use stay.
+KEPT_PIECES = 450_000
 #: Characters that ``str.split`` takes for white space and the tokenizers do not.
 CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Marks that may end a word and always form one run apart from its letters.
+END_MARKS = ".,;:!?*%$#&|)"
+#: Letters below this one have one form, and lower case by the same rule everywhere.
+PLAIN_LETTERS_END = "İ"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,11 +34,63 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level
+    vocabulary: itself if printable in Latin-1, else the next free one from 256."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + place) for place, b in enumerate(others)}
+
+
+class CutMatters(Exception):
+    """A piece that cannot be encoded apart from its neighbours."""
+
+
+class PieceIds(dict):
+    """Ids of space-separated pieces, encoded when first looked up."""
+
+    def __init__(self, tokenizer, drops_space: bool) -> None:
+        super().__init__()
+        self.tokenizer, self.model, self.drops_space = tokenizer, tokenizer.model, drops_space
+        self.letters, self.marks, self.older = byte_letters(), {}, {}
+
+    def of_word(self, word: str) -> bytes:
+        """Ids of a run of plain letters or of end marks."""
+        word = word.lower() if self.drops_space else word
+        if not word.isascii() or " " in word:
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+
+    def of_piece(self, piece: str) -> bytes:
+        space = "" if self.drops_space else " "
+        word = piece.rstrip(END_MARKS)
+        if word.isalpha() and (word.isascii() or max(word) < PLAIN_LETTERS_END):
+            if len(word) == len(piece):
+                return self.of_word(space + word)
+            marks = piece[len(word):]
+            if marks not in self.marks:
+                self.marks[marks] = self.of_word(marks)
+            return self[word] + self.marks[marks]
+        return np.array(self.tokenizer.encode(space + piece, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        if not self.drops_space and (not piece or piece[0].isspace()):
+            raise CutMatters
+        if len(self) >= KEPT_PIECES:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(piece)
+        if found is None:
+            found = self.of_piece(piece)
+        self[piece] = found
+        return found
+
+
 class PieceEncoder:
     """Encodes texts to token ids, as little-endian unsigned 32-bit integers.
 
-    ``drops_space`` tells vocabularies whose words end in a mark and that drop
-    white space from those whose tokens carry a leading space.
+    Vocabularies whose words end in a mark drop white space; in the others a
+    token carries its leading space.
     """
 
     def __init__(self, definition: str) -> None:
@@ -42,41 +100,31 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.drops_space = bool(json.loads(definition)["model"]["end_of_word_suffix"])
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: set[str], prefix: str) -> None:
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > KEPT_PIECES:
-            self.known.clear()
-            new = list(pieces)
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            self.known.update(zip(part, self._whole([prefix + p for p in part])))
+        self.known = PieceIds(self.tokenizer, self.drops_space)
+
+    def whole(self, text: str) -> bytes:
+        """Ids by the library's own cut."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode_text(self, text: str | None) -> bytes:
+        """Ids of a text; null counts as empty."""
+        if not text:
+            return b""
+        look_up = self.known.__getitem__
+        if self.drops_space:
+            if any(c in text for c in CONTROL_SEPARATORS):
+                return self.whole(text)
+            return b"".join(map(look_up, text.split()))
+        # A space before anything but white space starts a new word.
+        head, *pieces = text.split(" ")
+        try:
+            return self.whole(head) + b"".join(map(look_up, pieces))
+        except CutMatters:
+            return self.whole(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text; null counts as empty."""
-        texts = [t or "" for t in texts]
         with without_cycle_collection():
-            if self.drops_space:
-                heads = [b""] * len(texts)
-                pieces = [t.split() for t in texts]
-                odd = [any(c in t for c in CONTROL_SEPARATORS) for t in texts]
-                self._learn(set().union(*pieces), "")
-            else:
-                # A space before anything but white space starts a new word.
-                pieces = [t.split(" ") for t in texts]
-                heads = self._whole([p.pop(0) for p in pieces])
-                distinct = set().union(*pieces)
-                unsafe = {p for p in distinct if not p or p[0].isspace()}
-                odd = [bool(unsafe) and not unsafe.isdisjoint(p) for p in pieces]
-                self._learn(distinct - unsafe, " ")
-            look_up = self.known.__getitem__
-            return [self._whole([t])[0] if o else h + b"".join(map(look_up, p))
-                    for t, h, p, o in zip(texts, heads, pieces, odd)]
+            return [self.encode_text(t) for t in texts]
 
 
 @lru_cache(maxsize=1)
