@@ -17,12 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path below the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/text-operators/{label}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the session's shared checkpoint folder and read it
     back.  The plan behind it is then cut, and a lost executor costs a reread
     of files, not a recomputation."""
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/text-operators/{label}-{uuid.uuid4().hex}"
+    path = new_folder(spark, label)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
