@@ -17,6 +17,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -102,11 +103,9 @@ def stitch(chunks: DataFrame) -> DataFrame:
     piece = F.when(F.col("last"), F.expr("substring(body, int(begin - start + 1))")).otherwise(
         F.expr("substring(body, int(begin - start + 1), int(end - begin))"))
     pieces = joined.withColumns({"begin": begin, "end": end}).withColumn("piece", piece)
-    parted = pieces.where("joints").select("id", "chunk", "piece")
-    mended = (pieces.where("not joints").groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct("chunk", "piece"))).alias("parts"))
-              .select("id", F.lit(0).alias("chunk"), F.concat_ws("", "parts.piece").alias("piece")))
-    return parted.union(mended)
+    return (pieces.groupBy("id", F.when(F.col("joints"), F.col("chunk")).otherwise(0).alias("place"))
+            .agg(F.sort_array(F.collect_list(F.struct("chunk", "piece"))).alias("parts"))
+            .select("id", F.col("place").alias("chunk"), F.concat_ws("", "parts.piece").alias("piece")))
 
 
 def encode_pieces(piece: Column, ranks: bytes) -> Column:
@@ -151,14 +150,29 @@ def decode_ids(ids: Column, ranks: bytes) -> Column:
     return decode(ids)
 
 
+def round_trip_digest(ids: Column, ranks: bytes) -> Column:
+    """What token ids and the bytes they stand for look like: n_tokens,
+    ids_sha256 (of the decimal ids joined by spaces) and decoded_sha256.
+
+    Applied to freshly encoded ids, it runs where they were made, and only the
+    digests leave the task."""
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(tokens: pd.Series) -> pd.DataFrame:
+        decode_bytes, rows = encoding_of(ranks).decode_bytes, []
+        for own in tokens:
+            own = own.tolist()
+            rows.append((len(own), sha256(" ".join(map(str, own)).encode()).hexdigest(), sha256(decode_bytes(own)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(ids)
+
+
 def round_trip_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and describe both results.
 
-    One row per document: doc_id, n_tokens, ids_sha256 (of the decimal ids
-    joined by spaces), decoded_sha256 (of the decoded bytes).
+    One row per document: doc_id, n_tokens, ids_sha256, decoded_sha256.
     """
     ranks = rank_file(tokenizer_dir)
     encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-                          F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", round_trip_digest(F.col("ids"), ranks).alias("found")).select("doc_id", "found.*")
