@@ -33,7 +33,7 @@ ROWS_PER_BATCH = 500
 PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
-    "parquet.block.size": str(32 << 20),
+    "parquet.block.size": str(16 << 20),
     "parquet.page.size": str(256 << 10),
     "parquet.dictionary.page.size": str(1 << 20),
     "parquet.enable.dictionary": "true",

@@ -18,7 +18,7 @@ from retailspark.llm.common import without_cycle_collection
 #: Pieces in each of the two generations kept in a Python worker (about 200
 #: bytes each).  A full generation replaces the one before it, so that pieces
 #: in use stay.
-KEPT_PIECES = 450_000
+KEPT_PIECES = 250_000
 #: Characters that ``str.split`` takes for white space and the tokenizers do not.
 CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Marks that may end a word and always form one run apart from its letters.
