@@ -93,8 +93,8 @@ def unit_rows(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def compare(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, block: np.ndarray, bucket: int,
-            least: float) -> tuple[np.ndarray, np.ndarray]:
+def compare(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, entered: pd.Series, block: np.ndarray,
+            bucket: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of the vectors that met in a bucket: for each, the copies it is
     linked to, and a vector it is connected to.
 
@@ -113,7 +113,7 @@ def compare(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, block: np.
         if (lower == roots).all():
             break
         roots = lower
-    numbers = buckets_of(vectors).reshape(len(ids), -1)
+    numbers = np.stack(list(entered))
     earlier = np.zeros_like(linked)
     tables = [numbers[:, i:i + PROBES] for i in range(0, numbers.shape[1], PROBES)]
     for table in (t for t in tables if (t < bucket).any()):
@@ -147,7 +147,8 @@ def bucket_links(entries: DataFrame, least: float) -> DataFrame:
         ids, copies, block, bucket = (rows[c].to_numpy() for c in ("id", "copies", "block", "bucket"))
         for a, b in zip(starts, starts[1:]):
             if b - a > 1:
-                n, roots = compare(ids[a:b], copies[a:b], unit_rows(rows["vector"].iloc[a:b]), block[a:b], bucket[a], least)
+                n, roots = compare(ids[a:b], copies[a:b], unit_rows(rows["vector"].iloc[a:b]),
+                                   rows["buckets"].iloc[a:b], block[a:b], bucket[a], least)
                 keep = (n > 0) | (roots != ids[a:b])
                 found.append(pd.DataFrame({"id": ids[a:b][keep], "links": n[keep], "root": roots[keep]}))
         if found:
@@ -170,8 +171,6 @@ def find_similar(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     rows = vectors.select(F.col(id_col).alias("id"), F.transform(vector_col, lambda x: x + 0.0).alias("vector"))
     sound = (F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists("vector", lambda x: x != 0))
-    groups = stored(rows.where(sound).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-
     @F.pandas_udf("array<long>")
     def buckets(batch: pd.Series) -> pd.Series:
         found = pd.Series([None] * len(batch), dtype=object)
@@ -184,7 +183,9 @@ def find_similar(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                     found.iat[place] = numbers
         return found
 
-    entries = stored(groups.select("id", F.explode(F.array_distinct(buckets("vector"))).alias("bucket")), "buckets")
+    groups = stored(rows.where(sound).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+                    .withColumn("buckets", buckets("vector")), "vectors")
+    entries = groups.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK)
     met = (entries.join(shared, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
