@@ -108,24 +108,29 @@ def profile_shape(t: Catalog, tables: Sequence[str] | None = None) -> DataFrame:
 
 
 @job
-def profile_schema(t: Catalog, tables: Sequence[str] | None = None, n_samples: int = 3) -> DataFrame:
-    """Types as the reader reports them, with a warning for date-like text
-    columns and, for those, the first ``n_samples`` non-null values so a
-    reader can see the date layout.  Only warned columns are sampled."""
+def profile_schema(t: Catalog, tables: Sequence[str] | None = None) -> DataFrame:
+    """Types as the reader reports them, with a warning for date-like text columns."""
     rows = []
     for n in _tables(t, tables):
-        df = t.table(n)
-        for i, f in enumerate(df.schema.fields, start=1):
+        for i, f in enumerate(t.table(n).schema.fields, start=1):
             text = isinstance(f.dataType, T.StringType)
-            warn = "date" in f.name.lower() and text
-            samples = None
-            if warn:
-                samples = [r[0] for r in df.select(f.name).where(F.col(f.name).isNotNull())
-                           .limit(n_samples).collect()]
-            rows.append((n, f.name, i, f.dataType.simpleString(), warn, samples))
+            rows.append((n, f.name, i, f.dataType.simpleString(), "date" in f.name.lower() and text))
     return t.spark.createDataFrame(
         rows, "table_name string, column_name string, ordinal int, inferred_type string, "
-              "date_like_text boolean, sample_values array<string>")
+              "date_like_text boolean")
+
+
+@job
+def date_text_samples(t: Catalog, tables: Sequence[str] | None = None, n_samples: int = 3) -> DataFrame:
+    """First non-null values of each date-like text column, so that a reader
+    can see the date layout."""
+    rows = []
+    for r in profile_schema(t, tables=tables).where("date_like_text").collect():
+        column = F.col(r.column_name)
+        values = t.table(r.table_name).select(column).where(column.isNotNull()).limit(n_samples).collect()
+        rows.append((r.table_name, r.column_name, [v[0] for v in values]))
+    return t.spark.createDataFrame(
+        rows, "table_name string, column_name string, sample_values array<string>")
 
 
 @job

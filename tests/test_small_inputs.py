@@ -26,8 +26,8 @@ def test_csv_catalog_infers_types(spark, scratch_dir):
     t = Catalog(spark, scratch_dir, suffix=".csv")
     rows = {r.column_name: r for r in profiling.profile_schema(t, tables=["shipments"]).collect()}
     assert rows["ship_date"].date_like_text and rows["ship_date"].inferred_type == "string"
-    assert sorted(rows["ship_date"].sample_values) == ["03/07/2020", "04/07/2020"]
-    assert rows["order_id"].sample_values is None
+    samples = profiling.date_text_samples(t, tables=["shipments"]).collect()
+    assert [(r.column_name, sorted(r.sample_values)) for r in samples] == [("ship_date", ["03/07/2020", "04/07/2020"])]
     assert rows["order_id"].inferred_type == "int" and rows["order_id"].ordinal == 1
     dates = profiling.profile_dates(t, tables=["shipments"]).collect()[0]
     assert dates.n_unparsable == 2
