@@ -9,9 +9,10 @@ their weighted Jaccard similarity, at a cost near the text's length plus the
 signature's, not their product.
 
 Texts that agree in a band of coordinates meet in a bucket.  There, every text
-is compared with the bucket's hub, the text that meets most others.  Texts that
-this leaves apart are compared with more hubs, until each pair of a bucket is
-either in one class or was compared.  All comparisons use the whole sets.
+is compared with the bucket's hub, the text that meets most others.  Two texts
+that this leaves apart can only be similar if they differ from the hub in the
+same runs, so those that share enough such differences are compared too.  All
+comparisons use the whole sets, and no pair of a bucket is left undecided.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ COORDINATES_PER_BAND = 5
 COORDINATES = BANDS * COORDINATES_PER_BAND
 #: Darts thrown per text at first; a coordinate rarely stays empty.
 DARTS = int(COORDINATES * (np.log(COORDINATES) + 3))
-#: Hubs per bucket grow by this factor from round to round.
-MORE_HUBS = 4
+#: Similar sets differ in at most this part of their sizes' sum.
+APART = (1 - SIMILARITY) / (1 + SIMILARITY)
+#: Bounds on whole numbers are widened by this against rounding.
+SLACK = 1e-6
 
 MIX_A, MIX_B, STEP = (np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 
@@ -126,6 +129,51 @@ def similar_pairs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     return both.where(F.col("shared") >= SIMILARITY * (F.size("runs_a") + F.size("runs_b") - F.col("shared"))).select("a", "b")
 
 
+def ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Each pair once, the smaller id first."""
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Leave out pairs that are in one class already."""
+    return (pairs.join(classes.toDF("a", "class_a"), "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
+            .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
+
+
+def sharing_differences(stars: DataFrame, runs: DataFrame) -> DataFrame:
+    """Pairs (a, b) around one hub that may be similar though one isn't similar to the hub.
+
+    Sets x and y differ in |dx| + |dy| - 2 |dx & dy| runs, where dx and dy are
+    their differences from the hub.  Similar ones must therefore share many of
+    these.  With each text's differences in order, those rarest around the hub
+    first, the first shared one stands early in both, and enough others follow
+    it.  Joining on early differences finds every such pair, and the count of
+    those that follow rules out nearly all others.
+    """
+    both = stars.join(runs.toDF("hub", "hub_runs"), "hub").join(runs, "id")
+    differing = stored(both.select(
+        "hub", "id", F.size("runs").alias("size"), F.size("hub_runs").alias("hub_size"),
+        F.concat(F.array_except("runs", "hub_runs"), F.array_except("hub_runs", "runs")).alias("runs")), "differences")
+    single = differing.select("hub", "id", "size", F.size("runs").alias("n"),
+                              (F.size("runs") > APART * (F.col("size") + F.col("hub_size")) - SLACK).alias("loose"),
+                              F.explode("runs").alias("run"))
+    common = single.groupBy("hub", "run").count().where("count > 1")
+    # Differences that no other text has come first and need no row.
+    early = (single.join(common, ["hub", "run"]).groupBy("hub", "id", "size", "n", "loose")
+             .agg(F.sort_array(F.collect_list(F.struct("count", "run"))).alias("shared"))
+             .select("hub", "id", "size", "n", "loose", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("place", "at"))
+             .select("hub", "id", "size", "n", "loose", F.col("at.run").alias("run"), (F.col("n_shared") - F.col("place")).alias("rest"))
+             .withColumn("before", F.col("n") - F.col("rest")))
+    of_loose = F.col("loose") & (F.col("before") <= (1 / SIMILARITY - 1) * F.col("size") + SLACK)
+    of_any = F.col("before") < (1 + APART) / 2 * F.col("n") + SLACK
+    early = stored(early.where(of_loose | of_any), "early")
+    x, y = early.where(of_loose).alias("x"), early.where(of_any).alias("y")
+    enough = (2 * F.least("x.rest", "y.rest") >=
+              F.col("x.n") + F.col("y.n") - APART * (F.col("x.size") + F.col("y.size")) - SLACK)
+    same = (F.col("x.hub") == F.col("y.hub")) & (F.col("x.run") == F.col("y.run")) & (F.col("x.id") != F.col("y.id"))
+    return ordered(x.join(y, same & enough), "x.id", "y.id")
+
+
 def find_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Class of near-duplicates of each document.
 
@@ -141,28 +189,17 @@ def find_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = entries.groupBy("bucket").count().where("count > 1")
     entries = stored(entries.join(shared, "bucket"), "buckets")
     meetings = entries.groupBy("id").agg(F.sum("count").alias("meetings"))
-    left = entries.select("id", "bucket").join(meetings, "id")
+    hubs = (entries.join(meetings, "id").groupBy("bucket").agg(F.max(F.struct("meetings", "id")).alias("hub"))
+            .select("bucket", F.col("hub.id").alias("hub")))
+    met = stored(entries.select("bucket", "id").join(hubs, "bucket").where("id != hub"), "met")
     runs = sketches.select("id", "runs")
-    links, classes, hubs = None, None, 1
-    while True:
-        best = (left.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(hubs)).alias("part"))
-                .agg(F.max(F.struct("meetings", "id")).alias("hub")).select("bucket", F.col("hub.id").alias("hub")))
-        met = left.join(best, "bucket").where("id != hub")
-        if classes is not None:
-            met = apart(met, classes)
-        pairs = met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        found = similar_pairs(pairs, runs)
-        links = stored(found if links is None else links.union(found), "links")
-        classes = connected_components(links)
-        # Go on with buckets whose other texts are still in several classes.
-        rest = (left.join(best.withColumnRenamed("hub", "id"), ["bucket", "id"], "left_anti")
-                .join(classes.withColumnRenamed("node", "id"), "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-        open_buckets = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-        left = stored(rest.drop("component").join(open_buckets.select("bucket"), "bucket", "left_semi"), "open")
-        if left.isEmpty():
-            break
-        hubs *= MORE_HUBS
+    classes = connected_components(similar_pairs(ordered(met, "id", "hub"), runs))
+    # Go on with buckets whose other texts are in several classes.
+    placed = met.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    undecided = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    stars = met.join(undecided, "bucket", "left_semi").select("hub", "id").distinct()
+    more = similar_pairs(apart(sharing_differences(stars, runs), classes), runs)
+    classes = connected_components(more.union(classes))
     known = (texts.join(classes.withColumnRenamed("node", "id"), "id", "left")
              .select("words_key", F.coalesce("component", "id").alias("class_id")))
     return (sketches.select("id", "words_key").join(known, "words_key", "left")
@@ -170,13 +207,6 @@ def find_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
             .withColumn("kept", F.col(id_col) == F.col("class_id")))
 
 
-def apart(met: DataFrame, classes: DataFrame) -> DataFrame:
-    """Leave out pairs that are in one class already."""
-    own, hubs = classes.toDF("id", "own_class"), classes.toDF("hub", "hub_class")
-    return (met.join(own, "id", "left").join(hubs, "hub", "left")
-            .where(F.coalesce("own_class", "id") != F.coalesce("hub_class", "hub")))
-
-
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents."""
     return find_classes(read_table(spark, data_dir, "documents"))
