@@ -34,6 +34,10 @@ COORDINATES_PER_BAND = 5
 COORDINATES = BANDS * COORDINATES_PER_BAND
 #: Darts thrown per text at first; a coordinate rarely stays empty.
 DARTS = int(COORDINATES * (np.log(COORDINATES) + 3))
+#: Runs of a text that darts are thrown at together.
+BLOCK = 8192
+#: Sketches that a Python worker holds before it hands them on.
+SKETCHES = 500
 #: Similar sets differ in at most this part of their sizes' sum.
 APART = (1 - SIMILARITY) / (1 + SIMILARITY)
 #: Bounds on whole numbers are widened by this against rounding.
@@ -67,19 +71,25 @@ def word_runs(words: list[str]) -> np.ndarray:
     return np.where(nth > 0, mixed(runs + nth.astype(np.uint64) * STEP), runs)
 
 
+def early_darts(runs: np.ndarray, until: float) -> tuple[np.ndarray, np.ndarray]:
+    """Darts thrown into the runs' regions before a time, and their times."""
+    thrown = int(until + 4 * np.sqrt(until) + 5)
+    while True:
+        darts = mixed(runs[:, None] + np.arange(1, thrown + 1, dtype=np.uint64) * STEP)
+        times = np.cumsum(-np.log(((darts >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53), axis=1)
+        if times[:, -1].min() >= until:
+            early = times < until
+            return mixed(darts[early]), times[early]
+        thrown *= 2
+
+
 def signature(runs: np.ndarray) -> np.ndarray:
-    """Earliest dart of each coordinate."""
+    """Earliest dart of each coordinate.  Long texts take their runs in blocks,
+    as only about as many darts stay as for short ones."""
     until = DARTS / len(runs)
     while True:
-        thrown = int(until + 4 * np.sqrt(until) + 5)
-        while True:
-            darts = mixed(runs[:, None] + np.arange(1, thrown + 1, dtype=np.uint64) * STEP)
-            times = np.cumsum(-np.log(((darts >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53), axis=1)
-            if times[:, -1].min() >= until:
-                break
-            thrown *= 2
-        early = times < until
-        darts, times = mixed(darts[early]), times[early]
+        blocks = [early_darts(runs[start:start + BLOCK], until) for start in range(0, len(runs), BLOCK)]
+        darts, times = (np.concatenate(parts) for parts in zip(*blocks))
         latest_first = np.argsort(-times)
         darts = darts[latest_first]
         found, filled = np.zeros(COORDINATES, np.uint64), np.zeros(COORDINATES, bool)
@@ -105,18 +115,19 @@ def sketch(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
         from xxhash import xxh128_digest
 
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                words = (text or "").lower().split()
-                if words:
-                    runs = word_runs(words)
-                    rows.append((xxh128_digest(" ".join(words)), band_keys(signature(runs)),
-                                 np.unique((runs >> np.uint64(32)).astype(np.uint32)).view(np.int32)))
-                else:
-                    rows.append((None, None, None))
-            out = pd.DataFrame(rows, columns=["words_key", "bands", "runs"])
-            out.insert(0, "id", batch["id"].to_numpy())
-            yield out
+            for start in range(0, len(batch), SKETCHES):
+                part, rows = batch.iloc[start:start + SKETCHES], []
+                for text in part["text"]:
+                    words = (text or "").lower().split()
+                    if words:
+                        runs = word_runs(words)
+                        rows.append((xxh128_digest(" ".join(words)), band_keys(signature(runs)),
+                                     np.unique((runs >> np.uint64(32)).astype(np.uint32)).view(np.int32)))
+                    else:
+                        rows.append((None, None, None))
+                out = pd.DataFrame(rows, columns=["words_key", "bands", "runs"])
+                out.insert(0, "id", part["id"].to_numpy())
+                yield out
 
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.mapInPandas(sketches, f"id {dict(texts.dtypes)['id']}, words_key binary, bands array<long>, runs array<int>")

@@ -78,3 +78,27 @@ def test_odd_documents_and_filter(spark, odd_dir):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, c in expected.items() if i == c}
     assert keep_one_of_each_class(spark, docs.limit(0), odd_dir).count() == 0
+
+
+def test_texts_far_from_the_hub_find_each_other(spark):
+    """Most texts differ little from one text; some differ from it by more than
+    the limit and resemble only each other, or one in between."""
+    pick = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    rows = [" ".join(changed(pick, base, 1)) for _ in range(40)]
+    for edits in (3, 4, 4, 5, 6, 8):
+        variant = changed(pick, base, edits)
+        rows += [" ".join(changed(pick, variant, n)) for n in (0, 1, 2)]
+    rows += [" ".join(base[:n]) for n in (100, 110, 118, 125, 140)]
+    numbered = list(enumerate(rows))
+    pick.shuffle(numbered)
+    expected = brute_force(numbered)
+    assert len(set(expected.values())) > 3
+    assert answers(find_classes(spark.createDataFrame(numbered, "doc_id long, text string"))) == expected
+
+
+def test_signatures_do_not_depend_on_the_block_size(monkeypatch):
+    runs = word_runs([f"w{i % 700}" for i in range(3000)])
+    whole = signature(runs)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64)
+    assert (signature(runs) == whole).all()
