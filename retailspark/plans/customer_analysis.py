@@ -10,7 +10,7 @@ task (see :mod:`retailspark.operators.ranking`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailspark.functions.exprs import nonzero_ratio
@@ -220,3 +220,23 @@ def aov_by_region(t: Catalog) -> DataFrame:
     out = o.where(F.col("region").isNotNull()).groupBy("region").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("order_revenue").alias("revenue"))
     return out.withColumn("aov", nonzero_ratio("revenue", "n_orders"))
+
+
+@job
+def cohort_retention(t: Catalog) -> DataFrame:
+    """Monthly cohorts by first eligible order: who orders again in each later month, and value so far.
+
+    Orders are summed per customer and month first, so that a customer with
+    very many orders is a few rows.
+    """
+    monthly = (eligible_orders(t).where(F.col("order_date").isNotNull())
+               .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+               .agg(F.sum("order_revenue").alias("revenue")))
+    placed = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = placed.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_active"), F.sum("revenue").alias("revenue"))
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since")
+    return (cells.withColumn("cohort_size", F.first("n_active").over(so_far))
+            .withColumn("value_per_customer", F.sum("revenue").over(so_far) / F.col("cohort_size"))
+            .select("cohort_month", "months_since", "cohort_size", "n_active",
+                    (F.col("n_active") / F.col("cohort_size")).alias("retention"), "revenue", "value_per_customer"))

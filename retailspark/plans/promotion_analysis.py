@@ -86,6 +86,21 @@ def promo_return_link(t: Catalog) -> DataFrame:
                       "revenue")
 
 
+@job
+def promo_line_returns(t: Catalog) -> DataFrame:
+    """Per promotion, and for lines without one: lines whose own product came back, and their revenue."""
+    returned = t.product_returns.select("order_id", "product_id").distinct().withColumn("_ret", F.lit(1))
+    l = lines(t).join(returned, ["order_id", "product_id"], "left")
+    per_promo = l.groupBy("promo_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count("_ret").alias("n_returned_lines"),
+        F.sum("line_revenue").alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("_ret") == 1, F.col("line_revenue"))), F.lit(0.0)).alias("returned_revenue"))
+    out = dimension_join(per_promo, t.promotions.select("promo_id", "promo_type", "discount_value"), "promo_id")
+    return out.select("promo_id", "promo_type", "discount_value", "n_lines", "n_returned_lines",
+                      (100.0 * F.col("n_returned_lines") / F.col("n_lines")).alias("return_rate_pct"),
+                      "revenue", "returned_revenue")
+
+
 @job
 def promo_leakage(t: Catalog) -> DataFrame:
     """Per used promotion: lines applied outside its dates or outside its category.

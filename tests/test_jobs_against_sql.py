@@ -42,6 +42,8 @@ CASES = [
     ("promo_adjusted_roi_lowest", promotion_analysis.promo_adjusted_roi_lowest),
     ("promo_calendar", promotion_analysis.promo_calendar),
     ("promo_return_link", promotion_analysis.promo_return_link),
+    ("promo_line_returns", promotion_analysis.promo_line_returns),
+    ("cohort_retention", customer_analysis.cohort_retention),
     ("promo_leakage", promotion_analysis.promo_leakage),
     ("delivery_lead_time_by_region", operations.delivery_lead_time_by_region),
     ("inventory_health", operations.inventory_health),
