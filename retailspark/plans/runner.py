@@ -1,10 +1,11 @@
 """End-to-end run: ingest, profile, clean, check keys, build marts, check
 quality, answer the questions and forecast.
 
-Every stage writes its result under ``<out>/stages/<input>/<stage>``; a restarted
-run skips stages whose result is complete (Spark's _SUCCESS marker) and
-stops at the first stage that fails.  Stages after ingest read the typed
-tables the ingest stage stored.
+Each input has a folder of its own, ``<out>/<input>``, which holds its tables and,
+under ``stages/<stage>``, the result of every stage.  A restarted run skips
+stages whose result is complete (Spark's _SUCCESS marker) and stops at the
+first stage that fails.  Stages after ingest read the typed tables the ingest
+stage stored.
 """
 
 from __future__ import annotations
@@ -75,17 +76,17 @@ def input_identity(spark: SparkSession, data_dir: str) -> str:
 def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every stage in order; one row per stage with status done or failed.
 
-    Stages that an earlier run over the same files finished are skipped.  Without
-    ``out_dir``, each input gets a folder of its own.  A failed stage ends the
-    run, and its error is logged and stored beside its result.
+    Stages that an earlier run over the same files finished are skipped.  Tables
+    and results lie in ``<out_dir>/<input_identity>``, so runs over other inputs
+    never mix with them.  A failed stage ends the run, and its error is logged
+    and stored beside its result.
     """
-    identity = input_identity(spark, data_dir)
-    out = output_root(spark, out_dir) + ("" if out_dir else f"/{identity}")
+    out = f"{output_root(spark, out_dir)}/{input_identity(spark, data_dir)}"
     raw = Catalog(spark, data_dir)
     typed = Catalog(spark, f"{out}/raw", suffix="")
     rows = []
     for i, (name, fn, reads_typed) in enumerate(stages(out), start=1):
-        path = f"{out}/stages/{identity}/{name}"
+        path = f"{out}/stages/{name}"
         if is_complete(spark, path):
             rows.append((i, name, "done"))
             continue

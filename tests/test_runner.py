@@ -31,7 +31,7 @@ def test_another_folder_is_another_run(spark, scratch_dir, one_stage):
     for folder, runs in ((first, 1), (second, 2), (first, 2)):  # the third finds its result complete
         assert statuses(runner.end_to_end_run(spark, folder, f"{scratch_dir}/out")) == [("copy", "done")]
         assert len(one_stage) == runs
-    kept = f"{scratch_dir}/out/stages/{runner.input_identity(spark, second)}/copy"
+    kept = f"{scratch_dir}/out/{runner.input_identity(spark, second)}/stages/copy"
     assert spark.read.parquet(kept).count() == 5
 
 
@@ -43,7 +43,36 @@ def test_a_failed_stage_keeps_its_error_and_runs_again(spark, scratch_dir, monke
 
     monkeypatch.setattr(runner, "stages", lambda out: [("copy", broken, False), ("next", broken, False)])
     assert statuses(runner.end_to_end_run(spark, folder, f"{scratch_dir}/out")) == [("copy", "failed")]
-    kept = f"{scratch_dir}/out/stages/{runner.input_identity(spark, folder)}/copy_error"
+    kept = f"{scratch_dir}/out/{runner.input_identity(spark, folder)}/stages/copy_error"
     assert "colour" in spark.read.parquet(kept).first().error
     monkeypatch.setattr(runner, "stages", lambda out: [("copy", lambda t: t.products, False)])
     assert statuses(runner.end_to_end_run(spark, folder, f"{scratch_dir}/out")) == [("copy", "done")]
+
+
+def test_an_input_resumes_on_its_own_tables_after_another_ran(spark, scratch_dir, monkeypatch):
+    first = made_up_products(spark, f"{scratch_dir}/a", 3)
+    second = made_up_products(spark, f"{scratch_dir}/b", 5)
+    out, stopped, seen = f"{scratch_dir}/out", [True], []
+
+    def stages(folder):
+        def ingest(t):
+            t.products.write.mode("overwrite").parquet(f"{folder}/raw/products")
+            return t.products.limit(1)
+
+        def copy_ingested(t):
+            if stopped:
+                raise RuntimeError(stopped.pop())
+            seen.append(t.products.count())
+            return t.products
+
+        return [("ingest", ingest, False), ("copy", copy_ingested, True)]
+
+    monkeypatch.setattr(runner, "stages", stages)
+    assert statuses(runner.end_to_end_run(spark, first, out)) == [("ingest", "done"), ("copy", "failed")]
+    for folder in (second, first):
+        assert statuses(runner.end_to_end_run(spark, folder, out)) == [("ingest", "done"), ("copy", "done")]
+    assert seen == [5, 3]
+    for folder, rows in ((first, 3), (second, 5)):
+        own = f"{out}/{runner.input_identity(spark, folder)}"
+        assert spark.read.parquet(f"{own}/raw/products").count() == rows
+        assert spark.read.parquet(f"{own}/stages/copy").count() == rows
