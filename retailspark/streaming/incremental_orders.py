@@ -1,24 +1,26 @@
 """The order mart kept current as batches of new and late rows arrive.
 
-A batch is a set of frames for any of the order tables.  Applying it:
+A batch is a set of frames for any of the order tables, with an id that the
+caller gives it.  Order lines have no key and repeats count, so only the id
+tells a batch delivered again from a new one with equal rows.  Applying it:
 
-1. fingerprint the batch by content (row count and a row-hash sum per
-   table); a fingerprint already applied means a re-delivery: nothing
+1. look up the batch id; an id already applied means a re-delivery: nothing
    changes;
-2. store the batch rows under ``input/<table>/batch=<fingerprint>``
+2. store the batch rows under ``input/<table>/batch=<digest of the id>``
    (rewritten, never appended, if a stop interrupted a previous attempt);
 3. find the affected orders: every order_id in the batch, plus orders of
    customers and zips whose dimension rows arrived;
 4. rebuild the mart rows of just those orders from everything received
    (restricting each fact to the affected orders with a semi-join), and
    upsert them by order_id into a new version of the mart;
-5. record the fingerprint as applied.
+5. record the id as applied.
 
 Each step can be repeated after a stop without changing the result.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +43,9 @@ MART_COLUMNS = ("order_id", "order_date", "order_status", "n_items", "order_reve
                 "has_shipment", "n_returns", "total_refund", "flag_status_shipment_mismatch")
 
 
-def fingerprint(batch: Mapping[str, DataFrame]) -> str:
-    """Content fingerprint of a batch: per table, rows and the sum of row hashes."""
-    parts = []
-    for name in sorted(batch):
-        df = batch[name]
-        row = df.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).collect()[0]
-        parts.append(f"{name}:{row['n']}:{row['h']}")
-    import hashlib
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
+def folder_name(batch_id: str | int) -> str:
+    """Digest of a batch id, which any id can use as a folder name."""
+    return hashlib.sha256(str(batch_id).encode()).hexdigest()[:24]
 
 
 def _received(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -66,16 +61,20 @@ def applied(spark: SparkSession, store: str) -> set[str]:
             if is_complete(spark, f"{store}/applied/{n}")}
 
 
-def apply_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame]) -> bool:
-    """Apply one batch; returns False when the same content was applied before."""
+def apply_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame],
+                batch_id: str | int) -> bool:
+    """Apply one batch; returns False when a batch with this id was applied before.
+
+    A batch delivered again, also after a stop, has to carry the id it had.
+    """
     store = store.rstrip("/")
     batch = {k: v.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[k].fields])
              for k, v in batch.items() if k in ORDER_TABLES}
-    fp = fingerprint(batch)
-    if fp in applied(spark, store):
+    folder = folder_name(batch_id)
+    if folder in applied(spark, store):
         return False
     for name, df in batch.items():
-        df.write.mode("overwrite").parquet(f"{store}/input/{name}/batch={fp}")
+        df.write.mode("overwrite").parquet(f"{store}/input/{name}/batch={folder}")
     ids = [batch[n].select("order_id") for n in FACTS_BY_ORDER if n in batch]
     orders_all = _received(spark, store, "shop_orders")
     if "customers" in batch:
@@ -96,8 +95,8 @@ def apply_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame])
         frames[name] = df.join(affected, "order_id", "left_semi") if name in FACTS_BY_ORDER else df
     rows = mart_orders(Catalog.from_frames(spark, frames)).select(*MART_COLUMNS)
     upsert(spark, f"{store}/mart", rows, ["order_id"])
-    spark.createDataFrame([(fp,)], "fingerprint string").write.mode("overwrite").parquet(
-        f"{store}/applied/fp={fp}")
+    spark.createDataFrame([(str(batch_id),)], "batch_id string").write.mode("overwrite").parquet(
+        f"{store}/applied/batch={folder}")
     return True
 
 

@@ -69,15 +69,27 @@ def test_incremental_mart_equals_full_rebuild(spark, scratch_dir, sf0001):
           for n, df in tables.items()}
     b0["order_items"] = tables["order_items"].limit(0)
     b1["order_items"] = tables["order_items"]
-    assert incremental_orders.apply_batch(spark, store, b0)
-    assert incremental_orders.apply_batch(spark, store, b1)
-    assert not incremental_orders.apply_batch(spark, store, b1)
+    assert incremental_orders.apply_batch(spark, store, b0, "first")
+    assert incremental_orders.apply_batch(spark, store, b1, "second")
+    assert not incremental_orders.apply_batch(spark, store, b1, "second")
     got = incremental_orders.read_mart(spark, store)
     want = mart_orders(spark, sf0001).select(*incremental_orders.MART_COLUMNS)
     assert got.count() == want.count()
     assert got.subtract(want).count() == 0 and want.subtract(got).count() == 0
 
 
+def test_equal_lines_in_two_batches_both_count(spark, scratch_dir):
+    empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in incremental_orders.ORDER_TABLES}
+    order = spark.createDataFrame([(1, D1, 7, 1, "paid", "cod", "mobile", "direct")], SCHEMAS["shop_orders"])
+    line = {"order_items": spark.createDataFrame([(1, 1, 2, 10.0, None, None, None)], SCHEMAS["order_items"])}
+    assert incremental_orders.apply_batch(spark, scratch_dir, empty | {"shop_orders": order}, 0)
+    # 1/a and 2 hold equal lines; 2 is delivered twice
+    got = [incremental_orders.apply_batch(spark, scratch_dir, line, k) for k in ("1/a", 2, 2)]
+    assert got == [True, True, False]
+    row = incremental_orders.read_mart(spark, scratch_dir).first()
+    assert (row.n_items, row.order_revenue) == (2, 40.0)
+
+
 def test_order_batches_add_up_and_replays_count_once(spark, scratch_dir):
     apply = order_stream._apply_batch(scratch_dir)
     b0 = spark.createDataFrame([(D1, 1, 2, 10.0), (D1, 1, 1, 5.0)], order_stream.DELTA_SCHEMA)
