@@ -4,7 +4,7 @@ regular tables and on the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from retailspark.plans import (clean, customer_analysis, events, marts, operations,
-                               product_analysis, promotion_analysis)
+                               product_analysis, promotion_analysis, reviews)
 from retailspark.plans import sql as reference_sql
 from retailspark.plans.forecast import holt_winters, shares
 from conftest import assert_matches_sql
@@ -29,6 +29,7 @@ CASES = [
     ("top_products_revenue", product_analysis.top_products_revenue),
     ("region_segment_top", product_analysis.region_segment_top),
     ("return_rate_by_segment", product_analysis.return_rate_by_segment),
+    ("review_summary", reviews.review_summary),
     ("customer_demographics", customer_analysis.customer_demographics),
     ("device_payment_revenue", customer_analysis.device_payment_revenue),
     ("payment_cancel_rate", customer_analysis.payment_cancel_rate),
