@@ -7,14 +7,16 @@ aggregated from the line and return facts first, then attached to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.functions.exprs import gross_margin, nonzero_ratio
 from retailspark.operators.joins import dimension_join
+from retailspark.operators.ranking import interpolated_quantiles
 from retailspark.operators.topk import share_of_total, top_n
 from retailspark.plans.common import (distinct_orders, distinct_returns, lines, product_lifetime,
                                       sold_product_return_rates)
+from retailspark.session import checkpoint_dir
 from retailspark.sources.catalog import Catalog, job
 
 SIZES = ("S", "M", "L", "XL")
@@ -96,18 +98,21 @@ def return_risk_tiers(t: Catalog) -> DataFrame:
 
 @job
 def product_action_quadrant(t: Catalog, rate_limit: float = 0.05) -> DataFrame:
-    """Star / Fix / Milk / Drop by margin against its median and return rate."""
+    """Star / Fix / Milk / Drop by margin against its median and return rate.
+
+    The per-product figures are checkpointed, because the search for the median
+    reads them several times.
+    """
+    checkpoint_dir(t.spark)
     p = (sold_product_return_rates(t).where(F.col("price") > 0)
-         .withColumn("margin", gross_margin()))
-    # products are a small fixed table: one window over all of them is cheap
-    p = p.withColumn("margin_threshold", F.median("margin").over(Window.partitionBy()))
+         .select("product_id", gross_margin().alias("margin"), "return_rate_qty").checkpoint(eager=True))
+    _, (median,) = interpolated_quantiles(p, "margin", [0.5])
+    p = p.withColumn("margin_threshold", F.lit(median).cast("double"))
     high = F.col("margin") >= F.col("margin_threshold")
     low_rate = F.col("return_rate_qty") < rate_limit
     quadrant = (F.when(high & low_rate, "Star").when(high, "Fix")
                 .when(low_rate, "Milk").otherwise("Drop"))
-    return p.select("product_id", "margin", "return_rate_qty",
-                    F.col("margin_threshold").cast("double").alias("margin_threshold"),
-                    quadrant.alias("quadrant"))
+    return p.select("product_id", "margin", "return_rate_qty", "margin_threshold", quadrant.alias("quadrant"))
 
 
 @job

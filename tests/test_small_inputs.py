@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from retailspark.plans import clean, profiling, quality, questions
+from retailspark.plans import clean, product_analysis, profiling, quality, questions
 from retailspark.plans.forecast.holt_winters import forecast_series, holt_winters_additive
 from retailspark.sources.catalog import Catalog
 
@@ -77,3 +77,18 @@ def test_holt_winters_falls_back_on_short_series():
     out = forecast_series(pdf)
     assert list(out.method.unique()) == ["mean_of_last_3"]
     assert np.allclose(out.forecast, 4.0) and np.allclose(out.ci_upper, 4.8)
+
+
+def test_quadrant_finds_its_median_without_gathering_all_products(spark):
+    products = spark.createDataFrame([(k, 10.0, cogs) for k, cogs in enumerate((9.0, 7.0, 4.0, 1.0))],
+                                     "product_id long, price double, cogs double")
+    items = spark.createDataFrame([(1, k, 10, 10.0, None) for k in range(4)],
+                                  "order_id long, product_id long, quantity long, unit_price double, "
+                                  "discount_amount double")
+    returns = spark.createDataFrame([("a", 1, 1, 10.0), ("b", 3, 1, 10.0)],
+                                    "return_id string, product_id long, return_quantity long, refund_amount double")
+    got = product_analysis.product_action_quadrant(Catalog.from_frames(
+        spark, {"products": products, "order_items": items, "product_returns": returns}))
+    assert {r.product_id: (round(r.margin_threshold, 9), r.quadrant) for r in got.collect()} == {
+        0: (0.45, "Milk"), 1: (0.45, "Drop"), 2: (0.45, "Star"), 3: (0.45, "Fix")}
+    assert "SinglePartition" not in got._jdf.queryExecution().executedPlan().toString()
