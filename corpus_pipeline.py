@@ -1,9 +1,9 @@
 """Prepare a text corpus for training, step by step.
 
-Documents without a known language and toxic ones go, exact copies and near
-copies are reduced to one, and what is left is packed into sequences.  Each
-step's result is written as Parquet and read again by the next, so a lost
-executor or a stopped run costs one step at most.
+Documents without letters, which have no language, and toxic ones go, exact
+copies and near copies are reduced to one, and what is left is packed into
+sequences.  Each step's result is written as Parquet and read again by the next,
+so a lost executor or a stopped run costs one step at most.
 """
 
 from __future__ import annotations

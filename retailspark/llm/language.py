@@ -165,8 +165,11 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the labelled rows teach; texts without any
-    letter are rejected.  Without labelled rows, every text with a letter stays."""
+    """Documents with a language: only texts without any letter are rejected.
+
+    A text in a language that no labelled row has counts as the nearest labelled
+    one and stays.  Without labelled rows, every text with a letter stays.
+    """
     profiles = learn_profiles(docs.where(crc_fold(F.col("doc_id"), 4) != 2))
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
