@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import gc
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.session import checkpoint_dir
 
+T = TypeVar("T")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -57,6 +60,27 @@ def unit_hash(*columns: Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) / float(1 << 40)
 
 
+KEPT: dict[str, object] = {}
+
+
+def kept_in_worker(key: str, make: Callable[[], T]) -> T:
+    """An object that the Python worker keeps for its next tasks.
+
+    It keeps one at a time: when another step asks for its own, the memory of the
+    step before is freed."""
+    if key not in KEPT:
+        KEPT.clear()
+        KEPT[key] = make()
+    return KEPT[key]
+
+
+def free_worker() -> None:
+    """Free what earlier steps left in this Python worker, before a step that
+    needs much memory itself."""
+    KEPT.clear()
+    gc.collect()
+
+
 @contextmanager
 def without_cycle_collection() -> Iterator[None]:
     """Pause Python's cycle collector while a batch creates millions of plain

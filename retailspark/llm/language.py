@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm.common import crc_fold, read_table, unit_hash
+from retailspark.llm.common import crc_fold, kept_in_worker, read_table, unit_hash
 
 UNDETERMINED = "und"
 DIMENSIONS = 512
@@ -78,9 +78,8 @@ class NgramVectors:
         return self.vectors[self.row[codes]]
 
 
-@lru_cache(maxsize=1)
 def ngram_vectors() -> NgramVectors:
-    return NgramVectors()
+    return kept_in_worker("letter trigrams", NgramVectors)
 
 
 def profile(text: str | None) -> np.ndarray | None:

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm.common import drop_ids, read_table, stored
+from retailspark.llm.common import drop_ids, free_worker, read_table, stored
 from retailspark.llm.components import connected_components
 
 WORDS = 5
@@ -114,6 +114,7 @@ def sketch(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh128_digest
 
+        free_worker()
         for batch in batches:
             for start in range(0, len(batch), SKETCHES):
                 part, rows = batch.iloc[start:start + SKETCHES], []

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+import struct
 
 import numpy as np
 
-from retailspark.llm.common import without_cycle_collection
+from retailspark.llm.common import kept_in_worker, without_cycle_collection
 
 #: Pieces in each of the two generations kept in a Python worker (about 200
 #: bytes each).  A full generation replaces the one before it, so that pieces
@@ -42,6 +42,11 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(256 + place) for place, b in enumerate(others)}
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class CutMatters(Exception):
     """A piece that cannot be encoded apart from its neighbours."""
 
@@ -59,7 +64,7 @@ class PieceIds(dict):
         word = word.lower() if self.drops_space else word
         if not word.isascii() or " " in word:
             word = word.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+        return id_bytes([t.id for t in self.model.tokenize(word)])
 
     def of_piece(self, piece: str) -> bytes:
         space = "" if self.drops_space else " "
@@ -71,7 +76,7 @@ class PieceIds(dict):
             if marks not in self.marks:
                 self.marks[marks] = self.of_word(marks)
             return self[word] + self.marks[marks]
-        return np.array(self.tokenizer.encode(space + piece, add_special_tokens=False).ids, "<u4").tobytes()
+        return id_bytes(self.tokenizer.encode(space + piece, add_special_tokens=False).ids)
 
     def __missing__(self, piece: str) -> bytes:
         if not self.drops_space and (not piece or piece[0].isspace()):
@@ -127,7 +132,6 @@ class PieceEncoder:
             return [self.encode_text(t) for t in texts]
 
 
-@lru_cache(maxsize=1)
 def piece_encoder(definition: str) -> PieceEncoder:
     """One encoder per Python worker, kept between tasks."""
-    return PieceEncoder(definition)
+    return kept_in_worker(definition, lambda: PieceEncoder(definition))
