@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,9 +104,8 @@ def count_phrases(numbers: np.ndarray, words: list[tuple[str, bytes]], table: np
         complete = complete[:-1] & inside[length:]
 
 
-def scan_shard(texts: DataFrame, table: np.ndarray, scan: int) -> DataFrame:
-    """Counts of one shard, summed within each task."""
-    shared = texts.sparkSession.sparkContext.broadcast(table)
+def scan_shard(texts: DataFrame, shared: Broadcast, scan: int) -> DataFrame:
+    """Counts of one shard by the shared table, summed within each task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, by_language, parts, size = [("", b"")], {}, [], 0
@@ -163,11 +163,13 @@ def frequent_phrases(texts: DataFrame, least_count: int = LEAST_COUNT,
     table = np.full(1 << cell_bits, NEVER, np.uint8)
     counts, scan, last_new = None, 0, 0
     while scan < last_new + SHARDS:
-        found = scan_shard(shards.where(F.col("shard") == scan % SHARDS).select("lang", "text"), table, scan)
+        shared = spark.sparkContext.broadcast(table)
+        found = scan_shard(shards.where(F.col("shard") == scan % SHARDS).select("lang", "text"), shared, scan)
         if counts is not None:
             # Phrases that have seen every shard and stayed rare can go.
             found = found.unionByName(counts.where((F.col("n") >= least_count) | (F.col("joined") + SHARDS > scan)))
         counts = stored(found.groupBy("lang", "phrase", "words", "cell", "joined").agg(F.sum("n").alias("n")), "phrases")
+        shared.destroy()
         if scan == SHARDS - 1:
             totals = stored(counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n")), "words")
         scan += 1
