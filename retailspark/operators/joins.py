@@ -3,7 +3,9 @@
 A dimension is broadcast only after a bounded count proves it small
 (``limit(max_rows + 1).count()`` reads at most ``max_rows + 1`` rows);
 larger ones take a shuffle join, where adaptive execution splits skewed
-fact keys.  Null fact keys never match, so a broadcast also keeps a large
+fact keys.  Counting runs the dimension's plan, so this is for plain tables;
+aggregates are joined as they are, and adaptive execution broadcasts those
+that turn out small.  Null fact keys never match, so a broadcast also keeps a large
 null-key share from piling into one shuffle partition.
 """
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.functions.exprs import ELIGIBLE_STATUSES, flag, line_revenue
-from retailspark.operators.joins import dimension_join
 from retailspark.sources.catalog import Catalog
 
 
@@ -90,8 +89,8 @@ def product_lifetime(t: Catalog) -> DataFrame:
     """Every product with sales and return totals (0 where none)."""
     def build():
         p = t.products
-        out = dimension_join(p, product_sales(t), "product_id")
-        out = dimension_join(out, product_returns_summary(t), "product_id")
+        out = (p.join(product_sales(t), "product_id", "left")
+               .join(product_returns_summary(t), "product_id", "left"))
         zero_long = ["n_lines", "n_orders", "units_sold", "n_returns", "return_qty"]
         zero_double = ["revenue", "total_discount", "total_refund"]
         return out.select(

@@ -23,6 +23,7 @@ from retailspark.functions.calendar import calendar_columns, day_span
 from retailspark.functions.exprs import (SHIPPED_STATUSES, days_between, flag, gross_margin,
                                          is_eligible, nonzero_ratio, ratio)
 from retailspark.operators.joins import dimension_join, key_profile
+from retailspark.plans.clean import clean_frames
 from retailspark.plans.common import (distinct_inventory, distinct_orders, distinct_returns,
                                       lines, order_line_totals, order_revenue, product_lifetime)
 from retailspark.session import output_root, run_concurrently
@@ -134,8 +135,8 @@ def product_inventory(t: Catalog) -> DataFrame:
 def mart_products(t: Catalog) -> DataFrame:
     """One row per product with lifetime sales, returns, inventory and flags."""
     base = product_lifetime(t)
-    out = dimension_join(base, top_return_reason(t), "product_id")
-    out = dimension_join(out, product_inventory(t), "product_id")
+    out = (base.join(top_return_reason(t), "product_id", "left")
+           .join(product_inventory(t), "product_id", "left"))
     return out.select(
         "product_id", "category", "segment", "size", "price", "cogs",
         gross_margin().alias("gross_margin"),
@@ -186,6 +187,18 @@ def monthly_inventory(t: Catalog) -> DataFrame:
         F.countDistinct("product_id").alias("n_products_in_stock"))
 
 
+@job
+def daily_lagged_inventory(t: Catalog, lag_months: int = 1, end: str = DAILY_OPS_END) -> DataFrame:
+    """Daily stock figures as known before the month began.
+
+    Each day from the first sales day to ``end`` carries the inventory of the month
+    ``lag_months`` before its own, so a forecast that uses it doesn't look ahead.
+    The figures are null where that month has no snapshot.
+    """
+    days = holiday_calendar(t, end=end).select("date", F.add_months(F.trunc("date", "month"), -lag_months).alias("_month"))
+    return days.join(monthly_inventory(t), "_month", "left").drop("_month")
+
+
 def daily_returns(t: Catalog) -> DataFrame:
     return distinct_returns(t).groupBy(F.col("return_date").alias("date")).agg(
         F.count(F.lit(1)).alias("n_returns"),
@@ -240,7 +253,7 @@ def promotion_usage(t: Catalog) -> DataFrame:
 def mart_promotion_perf(t: Catalog) -> DataFrame:
     """One row per promotion, used or not, with usage, revenue and returns on discount."""
     p = t.promotions
-    out = dimension_join(p, promotion_usage(t), "promo_id")
+    out = p.join(promotion_usage(t), "promo_id", "left")
     duration = days_between("end_date", "start_date").cast("int")
     out = out.select(
         "promo_id", "promo_type", "discount_value", "start_date", "end_date",
@@ -296,13 +309,15 @@ MART_BUILDERS = {
 
 @job
 def build_all_marts(t: Catalog, out_dir: str | None = None, strict: bool = True) -> DataFrame:
-    """Check dimension keys, build the five marts and write them as zstd Parquet.
+    """Check dimension keys, build the five marts from the cleaned tables and write
+    them as zstd Parquet.
 
     Order-grain marts are partitioned by order_year so later jobs prune by
     year.  Every mart overwrites its folder, so a rerun is safe.
     """
     root = output_root(t.spark, out_dir)
     dimension_key_check(t, strict=strict, out_dir=root)
+    t = t.with_frames(**clean_frames(t))
     def task(name, build, partition_by):
         return name, write_parquet(build(t), f"{root}/marts/{name}", partition_by)
 

@@ -51,19 +51,12 @@ def stages(out: str) -> list[tuple[str, Callable[[Catalog], DataFrame], bool]]:
     ]
     plan += [(name, fn, True) for name, fn in QUESTION_STAGES]
     plan += [
-        ("baseline_forecast", lambda t: _with_csv(baseline.baseline_forecast(t), out), True),
+        ("baseline_forecast", lambda t: baseline.baseline_forecast(t, out_dir=f"{out}/forecast"), True),
         ("final_forecast", lambda t: residual.final_forecast(t, out_dir=f"{out}/forecast"), True),
     ]
     return plan
 
 
-def _with_csv(df: DataFrame, out: str) -> DataFrame:
-    from retailspark.sources.sinks import write_forecast_csv
-    write_forecast_csv(df, f"{out}/forecast/baseline_forecast", "date",
-                       ("revenue_pred", "cogs_pred"))
-    return df
-
-
 def input_identity(spark: SparkSession, data_dir: str) -> str:
     """Short name of the files in a data folder: another folder, or a file with
     another size or time, gives another name."""

@@ -27,10 +27,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_forecast_csv(df: DataFrame, path: str, date_col: str = "date",
-                       value_cols: Sequence[str] = ()) -> None:
-    """Write a daily forecast as CSV: yyyy-MM-dd dates, values rounded to 2."""
-    out = df.select(F.date_format(date_col, "yyyy-MM-dd").alias(date_col),
-                    *[F.round(F.col(c), 2).alias(c) for c in value_cols]).orderBy(date_col)
+                       value_cols: Sequence[str] = (), key_cols: Sequence[str] = ()) -> None:
+    """Write a daily forecast as CSV: yyyy-MM-dd dates, values rounded to 2.
+
+    With ``key_cols`` the file holds several series, one after the other."""
+    out = df.select(*key_cols, F.date_format(date_col, "yyyy-MM-dd").alias(date_col),
+                    *[F.round(F.col(c), 2).alias(c) for c in value_cols]).orderBy(*key_cols, date_col)
     out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 

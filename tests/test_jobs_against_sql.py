@@ -3,11 +3,11 @@ regular tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from retailspark.plans import (clean, customer_analysis, events, marts, operations,
+from retailspark.plans import (baskets, clean, customer_analysis, customer_mart, events, marts, operations,
                                product_analysis, promotion_analysis, reviews)
 from retailspark.plans import sql as reference_sql
 from retailspark.plans.forecast import holt_winters, shares
-from conftest import assert_matches_sql
+from sql_matching import assert_matches_sql
 
 CASES = [
     ("clean_products", clean.clean_products),
@@ -20,6 +20,9 @@ CASES = [
     ("mart_order_lines", marts.mart_order_lines),
     ("mart_products", marts.mart_products),
     ("mart_promotion_perf", marts.mart_promotion_perf),
+    ("mart_customers", customer_mart.mart_customers),
+    ("daily_lagged_inventory", marts.daily_lagged_inventory),
+    ("products_bought_together", baskets.products_bought_together),
     ("dimension_key_check", marts.dimension_key_check),
     ("category_overview", product_analysis.category_overview),
     ("segment_size_revenue", product_analysis.segment_size_revenue),
