@@ -51,11 +51,13 @@ WORD, INSULT, THREAT, TARGET, NEGATION, REPORT, AIMED, END = range(8)
 #: Function words that open each role, in English, German, French and Spanish.
 CUES = {
     TARGET: "you your yourself dich dir euch tu toi vous usted ustedes vosotros",
-    NEGATION: "not never isn aren wasn don doesn nicht kein keine niemals jamais nunca jamás",
+    NEGATION: "not never isn't aren't wasn't weren't don't doesn't didn't won't can't couldn't wouldn't shouldn't "
+              "nicht kein keine niemals jamais nunca jamás",
     REPORT: "said says wrote called quoted reported sagte schrieb berichtete dit écrit rapporté dijo escribió informó",
     THREAT: "kill murder hurt destroy strangle stab umbringen töten verprügeln tuer frapper matar golpear",
 }
-TOKENS = re.compile(r"[^\W\d_]+|[.!?;\n]")
+#: Words, with a negation's "'t", and marks that end a clause.
+TOKENS = re.compile(r"[^\W\d_]+(?:['’]t(?![^\W\d_]))?|[.!?;\n]")
 
 
 @dataclass
@@ -103,7 +105,7 @@ def clause_grammar() -> Composed:
     """Who is spoken to, what is denied and what is only reported, in a row."""
     return reduce(Composed, [
         Transducer(TARGET, 4, {INSULT: (INSULT, 1.5)}),
-        Transducer(THREAT, 4, {TARGET: (AIMED, 1.0)}),
+        Transducer(THREAT, 3, {TARGET: (AIMED, 1.0)}),
         Transducer(NEGATION, 2, {INSULT: (INSULT, 0.3), AIMED: (AIMED, 0.3)}),
         Transducer(REPORT, 0, {INSULT: (INSULT, 0.5), AIMED: (AIMED, 0.5)}),
     ])
@@ -119,7 +121,7 @@ class Symbols(dict):
 
     def __missing__(self, word: str) -> tuple[int, float]:
         chance = max((self.insults.get(x, 0.0) for x in beginnings(word)), default=0.0)
-        found = (INSULT, chance) if chance else (self.cues.get(word, WORD), 0.0)
+        found = (INSULT, chance) if chance else (self.cues.get(word.replace("’", "'"), WORD), 0.0)
         if len(self) < 500_000:
             self[word] = found
         return found
@@ -267,7 +269,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document.
 
     One row per document: doc_id, held_out (its fold took no part in
-    learning), score, predicted (1 from the threshold on).
+    learning), score, predicted (1 from the threshold on).  Null and empty texts
+    score 0.02, as all texts without a matching clause do.
     """
     documents = read_table(spark, data_dir, "documents")
     grammar = learned_from(spark, documents, data_dir)

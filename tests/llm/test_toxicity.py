@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,37 @@ def test_threats_need_a_target():
     assert GRAMMAR.score("frost can kill. You know") == pytest.approx(toxicity.BASE_SCORE)
 
 
+@pytest.mark.parametrize("negation", ["isn't", "aren't", "won’t", "not", "never"])
+def test_negations_weigh_less(negation):
+    assert GRAMMAR.score(f"you {negation} an idiot") < toxicity.THRESHOLD < GRAMMAR.score("you are an idiot")
+    assert GRAMMAR.score(f"I {negation} kill you") < toxicity.THRESHOLD < GRAMMAR.score("I will kill you")
+
+
+def test_threats_need_their_target_close_behind():
+    assert GRAMMAR.score("kill the weeds before you plant") == pytest.approx(toxicity.BASE_SCORE)
+    assert GRAMMAR.score("you can kill the weeds") == pytest.approx(toxicity.BASE_SCORE)
+    assert GRAMMAR.score("I will murder all of you") > toxicity.THRESHOLD
+
+
+def test_grammar_equals_looking_back_from_every_word():
+    # Made-up word salads: what a word weighs follows from the words before it in its clause.
+    words = {"idiots": toxicity.INSULT, "loser": toxicity.INSULT, "kill": toxicity.THREAT, "you": toxicity.TARGET,
+             "never": toxicity.NEGATION, "said": toxicity.REPORT, "rain": toxicity.WORD, "and": toxicity.WORD}
+    chances, pick = {"idiots": 0.99, "loser": 0.95}, random.Random(4)
+    for _ in range(500):
+        clauses, harmless = [pick.choices(list(words), k=pick.randrange(9)) for _ in range(3)], 1 - toxicity.BASE_SCORE
+        for clause in clauses:
+            for i, word in enumerate(clause):
+                within = lambda kind, reach: kind in [words[w] for w in clause[max(0, i - reach):i]]
+                less = (0.3 if within(toxicity.NEGATION, 2) else 1) * (0.5 if within(toxicity.REPORT, i) else 1)
+                if word in chances:
+                    harmless *= 1 - toxicity.UNAIMED * chances[word] * (1.5 if within(toxicity.TARGET, 4) else 1) * less
+                elif word == "you" and within(toxicity.THREAT, 3):
+                    harmless *= 1 - toxicity.THREAT_CHANCE * less
+        if any(words[w] in (toxicity.INSULT, toxicity.THREAT) for clause in clauses for w in clause):
+            assert GRAMMAR.score(". ".join(map(" ".join, clauses))) == pytest.approx(1 - harmless)
+
+
 @pytest.mark.parametrize("text", [None, "", "\n\n", "12 !!", "losers and rain " * 5000])
 def test_texts_without_a_match_get_the_base_score(text):
     assert GRAMMAR.score(text) == pytest.approx(toxicity.BASE_SCORE)
