@@ -16,14 +16,14 @@ through a checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.functions.calendar import calendar_columns, day_span
 from retailspark.functions.exprs import (SHIPPED_STATUSES, days_between, flag, gross_margin,
                                          is_eligible, nonzero_ratio, ratio)
 from retailspark.operators.joins import dimension_join, key_profile
-from retailspark.plans.clean import clean_frames
+from retailspark.plans.clean import clean_all, clean_frames, ingest_raw_tables
 from retailspark.plans.common import (distinct_inventory, distinct_orders, distinct_returns,
                                       lines, order_line_totals, order_revenue, product_lifetime)
 from retailspark.session import output_root, run_concurrently
@@ -317,10 +317,40 @@ def build_all_marts(t: Catalog, out_dir: str | None = None, strict: bool = True)
     """
     root = output_root(t.spark, out_dir)
     dimension_key_check(t, strict=strict, out_dir=root)
-    t = t.with_frames(**clean_frames(t))
+    rows = write_marts(t.with_frames(**clean_frames(t)), root)
+    return t.spark.createDataFrame(rows, "mart_name string, n_rows bigint")
+
+
+def write_marts(t: Catalog, root: str) -> list[tuple[str, int]]:
+    """Build the five marts from a catalog of cleaned tables and write them below
+    ``<root>/marts``; returns the rows of each."""
     def task(name, build, partition_by):
         return name, write_parquet(build(t), f"{root}/marts/{name}", partition_by)
 
-    rows = run_concurrently([lambda n=n, b=b, p=p: task(n, b, p)
+    return run_concurrently([lambda n=n, b=b, p=p: task(n, b, p)
                              for n, (b, p) in MART_BUILDERS.items()])
-    return t.spark.createDataFrame(rows, "mart_name string, n_rows bigint")
+
+
+#: The column whose total is a mart's revenue.
+MART_REVENUE = {"mart_order_lines": "line_revenue", "mart_orders": "order_revenue", "mart_products": "revenue",
+                "mart_daily_ops": "revenue_from_orders", "mart_promotion_perf": "revenue"}
+
+
+def csv_to_marts(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From raw CSV files to the five marts: mart_name, n_rows, revenue.
+
+    ``csv_dir`` holds ``<table>.csv`` for each of the twelve raw tables, with a header
+    line.  Columns are found by name, and a value that doesn't fit its declared
+    type stops the job with its table and column.  The typed tables, the cleaned
+    ones and the marts are written below ``out_dir`` and overwritten on a rerun.
+    """
+    root = output_root(spark, out_dir)
+    ingest_raw_tables(Catalog(spark, csv_dir), out_dir=root, fmt="csv")
+    raw = Catalog(spark, f"{root}/raw", suffix="")
+    clean_all(raw, out_dir=root)
+    dimension_key_check(raw, strict=True, out_dir=root)
+    counts = write_marts(Catalog(spark, f"{root}/clean", suffix=""), root)
+    total = lambda name: spark.read.parquet(f"{root}/marts/{name}").agg(F.sum(MART_REVENUE[name])).first()[0]
+    totals = run_concurrently([lambda n=n: total(n) for n, _ in counts])
+    return spark.createDataFrame([(name, n, revenue or 0.0) for (name, n), revenue in zip(counts, totals)],
+                                 "mart_name string, n_rows bigint, revenue double")

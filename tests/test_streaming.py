@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from retailspark.sources.schemas import SCHEMAS
-from retailspark.streaming import incremental_orders, order_stream, returns_stream
+from retailspark.streaming import incremental_orders, order_stream, returns_stream, versioned
 
 D1, D2 = dt.date(2022, 1, 1), dt.date(2022, 1, 2)
 
@@ -100,3 +100,12 @@ def test_order_batches_add_up_and_replays_count_once(spark, scratch_dir):
     got = {r.order_date: (r.n_orders, r.n_lines, r.revenue)
            for r in order_stream.read_daily_revenue(spark, scratch_dir).collect()}
     assert got == {D1: (2, 4, 17.5), D2: (1, 3, 7.0)}
+
+
+def test_repeated_returns_batch_starts_from_the_version_before(spark, scratch_dir):
+    # Made-up daily rows: batch 1 was written, but stopped before its commit, and runs again with fewer rows.
+    rows = lambda *days: spark.createDataFrame([(d, n) for d, n in days], "day string, n long")
+    versioned.upsert(spark, scratch_dir, rows(("a", 1), ("b", 2)), ["day"], version=0)
+    for changed in ([("b", 5), ("c", 3)], [("b", 5)]):
+        versioned.upsert(spark, scratch_dir, rows(*changed), ["day"], version=1)
+    assert sorted(map(tuple, versioned.read_latest(spark, scratch_dir).collect())) == [("a", 1), ("b", 5)]
