@@ -32,9 +32,9 @@ LEAST_COUNT = 30
 MOST_WORDS = 4
 #: A phrase goes if a longer one that holds it has this share of its occurrences.
 COVERED_PERCENT = 80
-SHARDS = 4
+SHARDS = 2
 #: The table has 2 to this power cells, of one byte each.  Mark of a cell without a phrase.
-CELL_BITS, NEVER = 24, 255
+CELL_BITS, NEVER = 22, 255
 #: Words that are counted together, and distinct ones that a task keeps in mind.
 WORDS_AT_A_TIME, KEPT_WORDS = 1_000_000, 300_000
 #: Parts of a language that are ranked apart before its final ranking.
