@@ -62,7 +62,9 @@ class PieceIds(dict):
     def of_word(self, word: str) -> bytes:
         """Ids of a run of plain letters or of end marks."""
         word = word.lower() if self.drops_space else word
-        if not word.isascii() or " " in word:
+        if word.isascii():
+            word = word.replace(" ", self.letters[32])
+        else:
             word = word.encode().decode("latin-1").translate(self.letters)
         return id_bytes([t.id for t in self.model.tokenize(word)])
 
