@@ -128,13 +128,12 @@ def top_products_revenue(t: Catalog, n: int = 10) -> DataFrame:
 def region_segment_top(t: Catalog, n: int = 10) -> DataFrame:
     """The n (region, segment) pairs with the most line revenue.
 
-    Lines are reduced to (order, product) revenue before attaching the
-    order's region, then to (region, product) before attaching segments.
+    Lines get their order's region first, one shuffle by order, and are reduced
+    to (region, product) before attaching segments.
     """
-    per_order_product = lines(t).groupBy("order_id", "product_id").agg(
-        F.sum("line_revenue").alias("revenue"))
     orders = distinct_orders(t).select("order_id", "zip")
-    with_zip = per_order_product.join(orders, "order_id", "inner")
+    with_zip = (lines(t).select("order_id", "product_id", F.col("line_revenue").alias("revenue"))
+                .join(orders, "order_id", "inner"))
     with_region = dimension_join(with_zip, t.geography.select("zip", "region"), "zip", "inner")
     per_region_product = (with_region.where(F.col("region").isNotNull())
                           .groupBy("region", "product_id").agg(F.sum("revenue").alias("revenue")))

@@ -15,7 +15,7 @@ from retailspark.functions.exprs import nonzero_ratio
 from retailspark.operators.joins import dimension_join
 from retailspark.operators.topk import top_n
 from retailspark.functions.exprs import flag
-from retailspark.plans.common import distinct_orders, distinct_returns, lines
+from retailspark.plans.common import distinct_orders, lines
 from retailspark.plans.marts import promotion_usage
 from retailspark.sources.catalog import Catalog, job
 
@@ -75,7 +75,7 @@ def promo_return_link(t: Catalog) -> DataFrame:
     Orders with returns are reduced to distinct order ids and joined with
     a left semi-style flag join, one row per order on the right side.
     """
-    returned = distinct_returns(t).select("order_id").distinct().withColumn("_ret", F.lit(1))
+    returned = t.product_returns.select("order_id").distinct().withColumn("_ret", F.lit(1))
     l = lines(t).join(returned, "order_id", "left")
     out = l.groupBy(F.col("promo_id").isNotNull().cast("int").alias("with_promo")).agg(
         F.count(F.lit(1)).alias("n_lines"),
