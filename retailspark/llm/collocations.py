@@ -1,7 +1,7 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-Phrases are counted by dynamic itemset counting.  The texts lie in a few shards,
-which are scanned one after the other and over again.  Words are counted from the
+Phrases are counted by dynamic itemset counting.  The texts, as numbers of their
+words, lie in a few shards, which are scanned one after the other and over again.  Words are counted from the
 first scan on.  A longer phrase joins in as soon as both phrases that it consists
 of without its last and without its first word have occurred often enough so far,
 so scans count several lengths side by side.  A phrase leaves when it has seen every
@@ -16,12 +16,13 @@ for exactly one cycle, so no count depends on the table's size.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +36,9 @@ COVERED_PERCENT = 80
 SHARDS = 2
 #: The table has 2 to this power cells, of one byte each.  Mark of a cell without a phrase.
 CELL_BITS, NEVER = 22, 255
-#: Words that are counted together, and distinct ones that a task keeps in mind.
-WORDS_AT_A_TIME, KEPT_WORDS = 1_000_000, 300_000
+#: Words that are counted together.  A task reads a file's blocks at once, so files hold few.
+WORDS_AT_A_TIME, BLOCKS_PER_FILE = 1_000_000, 16
+BLOCKS = "lang string, words array<string>, hashes binary, numbers binary, shard int"
 #: Parts of a language that are ranked apart before its final ranking.
 RANKED_PARTS = 64
 
@@ -47,22 +49,54 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordNumbers(dict):
-    """Numbers of one language's words.  All languages share the list of words."""
+    """Numbers of the words of one language in one block; 0 ends a piece."""
 
-    def __init__(self, words: list[tuple[str, bytes]], language: str) -> None:
+    def __init__(self) -> None:
         super().__init__({BREAK: 0})
-        self.words, self.language = words, language
+        self.texts = []
 
     def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self.words)
-        self.words.append((self.language, word))
+        number = self[word] = len(self)
         return number
 
-    def of(self, text: str | None) -> np.ndarray:
-        """Numbers of a text's words, with 0 after each piece."""
+    def add(self, text: str | None) -> int:
+        """Take in a text; returns its number of words and breaks."""
         words = (text or "").encode().translate(FOLDED).replace(BREAK, b" \xff ").split()
         words.append(BREAK)
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        self.texts.append(np.fromiter(map(self.__getitem__, words), np.int32, len(words)))
+        return len(words)
+
+
+def number_words(texts: DataFrame) -> DataFrame:
+    """Split the texts into words once, for all scans.
+
+    A row is a block of texts of one language: its distinct words, their hashes, and
+    the texts as a run of numbers of these words.  A task deals its blocks to all
+    shards in turn."""
+
+    def block_rows(blocks: dict[str, WordNumbers], shard: int) -> pa.RecordBatch:
+        hashes = [np.fromiter((zlib.crc32(word, zlib.crc32(language.encode())) for word in block), np.uint32, len(block))
+                  for language, block in blocks.items()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(blocks)), pa.array([[b"", *list(block)[1:]] for block in blocks.values()], pa.list_(pa.binary()))
+             .cast(pa.list_(pa.string())),
+             pa.array([h.tobytes() for h in hashes]),
+             pa.array([np.concatenate(block.texts).tobytes() for block in blocks.values()]),
+             pa.array(np.full(len(blocks), shard % SHARDS, np.int32))], ["lang", "words", "hashes", "numbers", "shard"])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, size, shard = defaultdict(WordNumbers), 0, TaskContext.get().partitionId()
+        with without_cycle_collection():
+            for batch in batches:
+                for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                    size += blocks[language].add(text)
+                    if size >= WORDS_AT_A_TIME:
+                        yield block_rows(blocks, shard)
+                        blocks, size, shard = defaultdict(WordNumbers), 0, shard + 1
+            if blocks:
+                yield block_rows(blocks, shard)
+
+    return texts.mapInArrow(number, BLOCKS)
 
 
 def distinct_runs(numbers: np.ndarray, places: np.ndarray, length: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,56 +112,54 @@ def distinct_runs(numbers: np.ndarray, places: np.ndarray, length: int, limit: i
     return places[first], counts
 
 
-def count_phrases(numbers: np.ndarray, words: list[tuple[str, bytes]], table: np.ndarray,
-                  scan: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases that take part in a scan: language, phrase, its number of
-    words, cell, the scan it joined in, and n."""
-    languages, texts = (pa.array(column) for column in zip(*words))
-    seeds = {language: zlib.crc32(language.encode()) for language in set(languages.to_pylist())}
-    hashes = np.array([zlib.crc32(word, seeds[language]) for language, word in words], np.uint64)[numbers]
-    inside = numbers > 0
-    complete, joined, mixed = inside, np.zeros(len(numbers), np.uint8), np.zeros(len(numbers), np.uint64)
-    for length in range(1, MOST_WORDS + 1):
-        mixed = (mixed ^ hashes[length - 1:]) * MIXER
-        cells = (mixed >> np.uint64(65 - len(table).bit_length())).astype(np.int64)
-        places = np.flatnonzero(complete & (joined <= scan) & (scan - joined.astype(int) < SHARDS))
-        if len(places):
-            first, n = distinct_runs(numbers, places, length, len(words))
-            phrase = pc.binary_join_element_wise(*(texts.take(pa.array(numbers[first + i])) for i in range(length)), b" ")
-            yield pa.RecordBatch.from_arrays(
-                [languages.take(pa.array(numbers[first])), phrase.cast(pa.string()),
-                 pa.array(np.full(len(first), length, np.int32)), pa.array(cells[first].astype(np.int32)),
-                 pa.array(joined[first].astype(np.int32)), pa.array(n.astype(np.int64))],
-                ["lang", "phrase", "words", "cell", "joined", "n"])
-        ready = table[cells]
-        joined, mixed = np.maximum(ready[:-1], ready[1:]), mixed[:-1]
-        complete = complete[:-1] & inside[length:]
-
-
-def scan_shard(texts: DataFrame, shared: Broadcast, scan: int) -> DataFrame:
-    """Counts of one shard by the shared table, summed within each task."""
+def count_phrases(words: pa.Array, hashes: np.ndarray, numbers: np.ndarray, table: np.ndarray,
+                  scan: int) -> Iterator[tuple[pa.Array, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Count the phrases of a block that take part in a scan: phrases, their number of
+    words, cells, the scans they joined in, and n.
+
+    A phrase joins in once all cells that it depends on are set.  Each cell tells
+    since when it is, so every scan finds the same answer."""
+    shift = np.uint64(65 - len(table).bit_length())
+    mixed = hashes * MIXER
+    cells = (mixed >> shift).astype(np.int32)
+    if scan < SHARDS:
+        n = np.bincount(numbers, minlength=len(words))[1:]
+        yield words[1:], 1, cells[1:], np.zeros(len(n), np.int32), n
+    ready = table[cells]
+    ready[0] = NEVER
+    places, ready, mixed = np.arange(len(numbers)), ready[numbers], mixed[numbers]
+    for length in range(2, MOST_WORDS + 1):
+        begun = np.flatnonzero(ready != NEVER)
+        places, ready, mixed = places[begun], ready[begun], mixed[begun]
+        follows = np.flatnonzero(places[1:] == places[:-1] + 1)
+        places, mixed, joined = places[follows], mixed[follows], np.maximum(ready[follows], ready[follows + 1])
+        mixed = (mixed ^ hashes[numbers[places + length - 1]]) * MIXER
+        cells = (mixed >> shift).astype(np.int32)
+        due = np.flatnonzero(scan - joined.astype(int) < SHARDS)
+        if len(due):
+            first, n = distinct_runs(numbers, places[due], length, len(words))
+            one = np.searchsorted(places, first)
+            phrases = pc.binary_join_element_wise(*(words.take(pa.array(numbers[first + i])) for i in range(length)), " ")
+            yield phrases, length, cells[one], joined[one].astype(np.int32), n
+        ready = np.maximum(joined, table[cells])
+
+
+def scan_shard(blocks: DataFrame, shared: Broadcast, scan: int) -> DataFrame:
+    """Counts of one shard by the shared table, summed within each block."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, by_language, parts, size = [("", b"")], {}, [], 0
         for batch in batches:
-            for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                if language not in by_language:
-                    by_language[language] = WordNumbers(words, language)
-                parts.append(by_language[language].of(text))
-                size += len(parts[-1])
-                if size >= WORDS_AT_A_TIME:
-                    yield from count_phrases(np.concatenate(parts), words, shared.value, scan)
-                    parts, size = [], 0
-                    if len(words) > KEPT_WORDS:
-                        words, by_language = [("", b"")], {}
-        if parts:
-            yield from count_phrases(np.concatenate(parts), words, shared.value, scan)
-
-    def without_pauses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with without_cycle_collection():
-            yield from count(batches)
+            for row in range(batch.num_rows):
+                language, words = batch["lang"][row], batch["words"][row].values
+                hashes = np.frombuffer(batch["hashes"][row].as_buffer(), np.uint32).astype(np.uint64)
+                numbers = np.frombuffer(batch["numbers"][row].as_buffer(), np.int32).astype(np.int64)
+                for phrases, length, cells, joined, n in count_phrases(words, hashes, numbers, shared.value, scan):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(language, len(n)), phrases, pa.array(np.full(len(n), length, np.int32)),
+                         pa.array(cells), pa.array(joined), pa.array(n.astype(np.int64))],
+                        ["lang", "phrase", "words", "cell", "joined", "n"])
 
-    return texts.mapInArrow(without_pauses, "lang string, phrase string, words int, cell int, joined int, n long")
+    return blocks.mapInArrow(count, "lang string, phrase string, words int, cell int, joined int, n long")
 
 
 def mark_ready(table: np.ndarray, counts: DataFrame, scan: int, least_count: int) -> bool:
@@ -157,14 +189,14 @@ def frequent_phrases(texts: DataFrame, least_count: int = LEAST_COUNT,
     """
     spark = texts.sparkSession
     folder = new_folder(spark, "text-shards")
-    (texts.withColumn("shard", F.monotonically_increasing_id() % SHARDS)
-     .write.partitionBy("shard").option("compression", "zstd").parquet(folder))
-    shards = spark.read.schema("lang string, text string, shard int").parquet(folder)
+    (number_words(texts).write.partitionBy("shard").option("maxRecordsPerFile", BLOCKS_PER_FILE)
+     .option("compression", "zstd").parquet(folder))
+    shards = spark.read.schema(BLOCKS).parquet(folder)
     table = np.full(1 << cell_bits, NEVER, np.uint8)
     counts, scan, last_new = None, 0, 0
     while scan < last_new + SHARDS:
         shared = spark.sparkContext.broadcast(table)
-        found = scan_shard(shards.where(F.col("shard") == scan % SHARDS).select("lang", "text"), shared, scan)
+        found = scan_shard(shards.where(F.col("shard") == scan % SHARDS).drop("shard"), shared, scan)
         if counts is not None:
             # Phrases that have seen every shard and stayed rare can go.
             found = found.unionByName(counts.where((F.col("n") >= least_count) | (F.col("joined") + SHARDS > scan)))
