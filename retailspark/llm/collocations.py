@@ -190,7 +190,7 @@ def frequent_phrases(texts: DataFrame, least_count: int = LEAST_COUNT,
     spark = texts.sparkSession
     folder = new_folder(spark, "text-shards")
     (number_words(texts).write.partitionBy("shard").option("maxRecordsPerFile", BLOCKS_PER_FILE)
-     .option("compression", "zstd").parquet(folder))
+     .option("compression", "zstd").option("parquet.enable.dictionary", "false").parquet(folder))
     shards = spark.read.schema(BLOCKS).parquet(folder)
     table = np.full(1 << cell_bits, NEVER, np.uint8)
     counts, scan, last_new = None, 0, 0
