@@ -345,15 +345,17 @@ def profile_keys(t: Catalog, tables: Sequence[str] | None = None) -> DataFrame:
 
 @job
 def profile_fk_orphans(t: Catalog, relations=FOREIGN_KEYS) -> DataFrame:
-    """Child rows whose non-null key has no parent row, per declared relation."""
+    """Child rows whose non-null key has no parent row, per declared relation.
+
+    Rows are counted per key before the join, so a frequent key travels once."""
     parts = []
     for child, ccol, parent, pcol in relations:
-        c = t.table(child).select(F.col(ccol).alias("k"))
+        c = t.table(child).groupBy(F.col(ccol).alias("k")).agg(F.count(F.lit(1)).alias("n"))
         p = (t.table(parent).select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
              .distinct().withColumn("_parent", F.lit(1)))
         counted = c.join(p, "k", "left").agg(
-            F.count(F.lit(1)).alias("_rows"),
-            count_if(F.col("k").isNotNull() & F.col("_parent").isNull()).alias("n_orphans"))
+            F.sum("n").alias("_rows"),
+            F.sum(F.when(F.col("k").isNotNull() & F.col("_parent").isNull(), F.col("n"))).alias("n_orphans"))
         parts.append(counted.select(
             F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
             F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"),

@@ -79,6 +79,14 @@ def test_holt_winters_falls_back_on_short_series():
     assert np.allclose(out.forecast, 4.0) and np.allclose(out.ci_upper, 4.8)
 
 
+def test_months_without_refunds_keep_their_place_in_the_season():
+    months = pd.date_range("2020-01-01", "2022-12-01", freq="MS")
+    months = months[months.month != 2]
+    out = forecast_series(pd.DataFrame({"category": "x", "month": months.date, "refund": 100.0}))
+    assert [m.month for m in out.month] == [1, 2, 3]
+    np.testing.assert_allclose(out.forecast, [100.0, 0.0, 100.0], atol=1.0)
+
+
 def test_quadrant_finds_its_median_without_gathering_all_products(spark):
     products = spark.createDataFrame([(k, 10.0, cogs) for k, cogs in enumerate((9.0, 7.0, 4.0, 1.0))],
                                      "product_id long, price double, cogs double")
