@@ -1,5 +1,6 @@
 """The way from raw CSV files to marts.  The files below are made up for the test."""
 
+import os
 import random
 
 import pytest
@@ -37,6 +38,25 @@ def test_files_without_one_header_fail(spark, scratch_dir):
         read_raw(spark, f"{scratch_dir}/empty.csv", "csv", infer_types=False)
 
 
+def test_files_without_line_breaks_in_texts_are_read_without_a_shuffle(spark, scratch_dir):
+    os.mkdir(f"{scratch_dir}/words.csv")
+    for part in range(3):
+        with open(f"{scratch_dir}/words.csv/{part}.csv", "w") as file:
+            file.write('id,word\n' + f'{part},"a ""b"", c"\n' + "id,word\n" * part)
+    read = read_raw(spark, f"{scratch_dir}/words.csv", "csv", infer_types=False)
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
+    expected = [(str(part), 'a "b", c') for part in range(3)] + [("id", "word")] * 3
+    assert sorted(map(tuple, read.collect())) == expected
+    with open(f"{scratch_dir}/words.csv/broken.csv", "w") as file:
+        file.write('id,word\n3,"two\nlines"\n')
+    read = read_raw(spark, f"{scratch_dir}/words.csv", "csv", infer_types=False)
+    assert sorted(map(tuple, read.collect())) == sorted(expected + [("3", "two\nlines")])
+    with open(f"{scratch_dir}/words.csv/other.csv", "w") as file:
+        file.write("word,id\nx,4\nid,word\n")
+    with pytest.raises(SchemaViolation, match="differ in their header"):
+        read_raw(spark, f"{scratch_dir}/words.csv", "csv", infer_types=False)
+
+
 def test_marts_equal_those_built_from_the_tables(spark, sf0001, scratch_dir):
     for name in SHOP_TABLES:
         table = spark.read.parquet(f"{sf0001}/{name}.parquet")
