@@ -109,3 +109,12 @@ def test_repeated_returns_batch_starts_from_the_version_before(spark, scratch_di
     for changed in ([("b", 5), ("c", 3)], [("b", 5)]):
         versioned.upsert(spark, scratch_dir, rows(*changed), ["day"], version=1)
     assert sorted(map(tuple, versioned.read_latest(spark, scratch_dir).collect())) == [("a", 1), ("b", 5)]
+
+
+def test_order_stream_needs_no_python_per_order(spark, scratch_dir):
+    o_schema, i_schema = SCHEMAS["shop_orders"], SCHEMAS["order_items"]
+    for name in ("o", "i"):
+        os.mkdir(f"{scratch_dir}/{name}")
+    changes = order_stream.order_deltas(_stream(spark, f"{scratch_dir}/o", o_schema),
+                                        _stream(spark, f"{scratch_dir}/i", i_schema))
+    assert "Pandas" not in changes._jdf.queryExecution().analyzed().toString()
