@@ -27,7 +27,9 @@ def daily_refunds(returns: DataFrame) -> DataFrame:
 def start_returns_stream(returns: DataFrame, out_dir: str, checkpoint: str,
                          trigger_once: bool = True) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the upsert reads it twice, which would run the stream's operators twice
         upsert(batch.sparkSession, f"{out_dir}/daily", batch, KEYS, version=batch_id)
+        batch.unpersist()
 
     writer = (daily_refunds(returns).writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
