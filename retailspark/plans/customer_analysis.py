@@ -39,7 +39,8 @@ DEFAULT_SEGMENT = "Need Attention"
 def customer_demographics(t: Catalog) -> DataFrame:
     """Eligible orders and revenue by age group, gender and region."""
     o = eligible_orders(t).select("order_id", "customer_id", "zip", "order_revenue")
-    o = dimension_join(o, t.customers.select("customer_id", "age_group", "gender"), "customer_id")
+    o = dimension_join(o, t.customers.select("customer_id", "age_group", "gender"), "customer_id",
+                       keys_in=t.shop_orders)
     o = dimension_join(o, t.geography.select("zip", "region"), "zip")
     o = o.where(F.col("age_group").isNotNull() & F.col("gender").isNotNull() &
                 F.col("region").isNotNull())
