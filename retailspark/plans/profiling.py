@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailspark.functions.exprs import count_if
+from retailspark.operators.joins import dimension_join
 from retailspark.operators.ranking import COLLECT_LIMIT, grouped_interpolated_quantiles
 from retailspark.plans.common import distinct_orders
 from retailspark.session import output_root, run_concurrently
@@ -415,7 +416,7 @@ def profile_rules(t: Catalog, rules=RULES) -> DataFrame:
         df = t.table(name)
         if name == "shop_orders":
             signup = t.customers.select("customer_id", "signup_date").dropDuplicates(["customer_id"])
-            df = df.join(signup, "customer_id", "left")
+            df = dimension_join(df, signup, "customer_id", keys_in=df)
         frames[name] = df
     parts = []
     for table in sorted(frames):
