@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailspark.functions.calendar import calendar_columns, day_span
-from retailspark.plans.common import distinct_orders, distinct_returns, lines
+from retailspark.plans.common import by_order, distinct_orders, distinct_returns, lines
 from retailspark.sources.catalog import Catalog, job
 
 TRAIN_END = "2022-12-31"
@@ -64,7 +64,7 @@ def discount_return_correlation(t: Catalog, reason: str = "wrong_size") -> DataF
     generated day sequence, so days without either count as 0.
     """
     o = distinct_orders(t).select("order_id", "order_date")
-    disc = (lines(t).where(F.col("discount_amount").isNotNull())
+    disc = (by_order(t, lines(t).where(F.col("discount_amount").isNotNull()))
             .groupBy("order_id").agg(F.sum("discount_amount").alias("d"))
             .join(o, "order_id").groupBy(F.col("order_date").alias("date"))
             .agg(F.sum("d").alias("discount")))
