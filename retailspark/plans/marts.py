@@ -24,7 +24,7 @@ from retailspark.functions.exprs import (SHIPPED_STATUSES, days_between, flag, g
                                          is_eligible, nonzero_ratio, ratio)
 from retailspark.operators.joins import dimension_join, key_profile
 from retailspark.plans.clean import clean_all, clean_frames, ingest_raw_tables
-from retailspark.plans.common import (distinct_inventory, distinct_orders, distinct_returns,
+from retailspark.plans.common import (by_order, distinct_inventory, distinct_orders, distinct_returns,
                                       lines, order_line_totals, order_revenue, product_lifetime)
 from retailspark.session import output_root, run_concurrently
 from retailspark.sources.catalog import Catalog, job
@@ -48,19 +48,19 @@ def _zero(c: str, dtype: str = "long"):
 def mart_order_lines(t: Catalog) -> DataFrame:
     """One wide row per order line, row count equal to order_items.
 
-    Customer and geography attributes are attached at order grain first
-    (one row per order), then lines join that on order_id.  Products and
+    Customer and geography attributes are attached to the orders first.  Only
+    then are these dealt by order_id, once for removing repeats and for the lines.  Products and
     promotions are broadcast: the promotion key is null on most lines, and
     a shuffle would send all of those to one task.
     """
-    orders = distinct_orders(t).select(
+    orders = t.shop_orders.select(
         "order_id", "order_date", "customer_id", "zip", "order_status", "payment_method",
         "device_type", "order_source")
     cust = t.customers.select("customer_id", "gender", "age_group")
     geo = t.geography.select("zip", "region", "district")
     order_dim = dimension_join(dimension_join(orders, cust, "customer_id", keys_in=t.shop_orders), geo, "zip").drop("zip")
     items = lines(t).drop("promo_id_2")
-    out = items.join(order_dim, "order_id", "left")
+    out = by_order(t, items).join(by_order(t, order_dim).dropDuplicates(["order_id"]), "order_id", "left")
     out = dimension_join(out, t.products.select("product_id", "category", "segment", "size",
                                                 "price", "cogs"), "product_id")
     out = dimension_join(out, t.promotions.select("promo_id", "promo_type", "discount_value"),
