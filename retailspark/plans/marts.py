@@ -77,7 +77,7 @@ def mart_order_lines(t: Catalog) -> DataFrame:
 
 
 def order_returns(t: Catalog) -> DataFrame:
-    return distinct_returns(t).groupBy("order_id").agg(
+    return by_order(t, distinct_returns(t)).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_returns"),
         F.sum("return_quantity").alias("total_return_qty"),
         F.sum("refund_amount").alias("total_refund"))
@@ -86,18 +86,17 @@ def order_returns(t: Catalog) -> DataFrame:
 @job
 def mart_orders(t: Catalog) -> DataFrame:
     """One row per distinct order with line, payment, shipment and return totals."""
-    o = distinct_orders(t)
     pay = t.payments.select("order_id", "payment_value", "installments")
     ship = t.shipments.select("order_id", "ship_date", "delivery_date",
                               F.lit(1).alias("_shipped"))
     cust = t.customers.select("customer_id", "signup_date")
     geo = t.geography.select("zip", "region")
-    out = (o.join(order_line_totals(t), "order_id", "left")
+    # Customers and regions first, while the rows are narrow.
+    o = dimension_join(dimension_join(t.shop_orders, cust, "customer_id", keys_in=t.shop_orders), geo, "zip")
+    out = (by_order(t, o).dropDuplicates(["order_id"]).join(order_line_totals(t), "order_id", "left")
            .join(pay, "order_id", "left")
            .join(ship, "order_id", "left")
            .join(order_returns(t), "order_id", "left"))
-    out = dimension_join(out, cust, "customer_id", keys_in=t.shop_orders)
-    out = dimension_join(out, geo, "zip")
     has_ship = F.coalesce(F.col("_shipped"), F.lit(0))
     status = F.col("order_status")
     return out.select(

@@ -35,3 +35,17 @@ def test_parts_do_not_change_the_rows(spark, sf0001, monkeypatch, build):
     expected = rows(build(spark, sf0001))
     monkeypatch.setattr(common, "ROWS_PER_PART", 100)
     assert rows(build(spark, sf0001)) == expected
+
+
+def test_orders_are_shuffled_by_order_once(spark, sf0001, many_parts, capsys):
+    """Removing repeated orders and joining lines, payments, shipments and returns share one shuffle."""
+    t = Catalog(spark, sf0001)
+    parts = t.shop_orders.count() // 100
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marts.mart_orders(t).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_order = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(order_id" in line]
+    assert len(by_order) == 5 and all(f", {parts})" in line for line in by_order)
