@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from retailspark.functions.exprs import count_if
 from retailspark.operators.joins import dimension_join
 from retailspark.operators.ranking import COLLECT_LIMIT, grouped_interpolated_quantiles
-from retailspark.plans.common import distinct_orders
+from retailspark.plans.common import distinct_orders, in_parts
 from retailspark.session import output_root, run_concurrently
 from retailspark.sources.catalog import Catalog, job
 from retailspark.sources.schemas import SHOP_TABLES
@@ -398,7 +398,7 @@ def profile_duplicates(t: Catalog, tables: Sequence[str] | None = None) -> DataF
     parts = []
     for n in _tables(t, tables):
         df = t.table(n)
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+        groups = in_parts(t, df, n, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
         parts.append(groups.agg(F.sum("_c").alias("n_rows"),
                                 F.count(F.lit(1)).alias("n_distinct_rows"))
                      .select(F.lit(n).alias("table_name"),
