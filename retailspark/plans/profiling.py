@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from retailspark.functions.exprs import count_if
 from retailspark.operators.joins import dimension_join
 from retailspark.operators.ranking import COLLECT_LIMIT, grouped_interpolated_quantiles
-from retailspark.plans.common import distinct_orders, in_parts
+from retailspark.plans.common import by_order, distinct_orders, in_parts
 from retailspark.session import output_root, run_concurrently
 from retailspark.sources.catalog import Catalog, job
 from retailspark.sources.schemas import SHOP_TABLES
@@ -349,10 +349,14 @@ def profile_fk_orphans(t: Catalog, relations=FOREIGN_KEYS) -> DataFrame:
     """Child rows whose non-null key has no parent row, per declared relation.
 
     Rows are counted per key before the join, so a frequent key travels once."""
+    def keys(table, column):
+        df = t.table(table).select(column)
+        return by_order(t, df) if column == "order_id" else df
+
     parts = []
     for child, ccol, parent, pcol in relations:
-        c = t.table(child).groupBy(F.col(ccol).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-        p = (t.table(parent).select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
+        c = keys(child, ccol).groupBy(F.col(ccol).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        p = (keys(parent, pcol).select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
              .distinct().withColumn("_parent", F.lit(1)))
         counted = c.join(p, "k", "left").agg(
             F.sum("n").alias("_rows"),
@@ -437,8 +441,8 @@ def profile_rules(t: Catalog, rules=RULES) -> DataFrame:
 def profile_status_matrix(t: Catalog) -> DataFrame:
     """order_status x has_shipment and x has_return over distinct orders, with margins."""
     o = distinct_orders(t).select("order_id", "order_status")
-    shipped = t.shipments.select("order_id").distinct().withColumn("has_shipment", F.lit(1))
-    returned = t.product_returns.select("order_id").distinct().withColumn("has_return", F.lit(1))
+    shipped = by_order(t, t.shipments.select("order_id")).distinct().withColumn("has_shipment", F.lit(1))
+    returned = by_order(t, t.product_returns.select("order_id")).distinct().withColumn("has_return", F.lit(1))
     flags = (o.join(shipped, "order_id", "left").join(returned, "order_id", "left")
              .select("order_status", F.coalesce("has_shipment", F.lit(0)).alias("has_shipment"),
                      F.coalesce("has_return", F.lit(0)).alias("has_return")))
