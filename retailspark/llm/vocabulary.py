@@ -47,6 +47,11 @@ def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def is_plain(word: str) -> bool:
+    """Whether a word is one run of plain letters."""
+    return word.isalpha() and (word.isascii() or max(word) < PLAIN_LETTERS_END)
+
+
 class CutMatters(Exception):
     """A piece that cannot be encoded apart from its neighbours."""
 
@@ -57,7 +62,8 @@ class PieceIds(dict):
     def __init__(self, tokenizer, drops_space: bool) -> None:
         super().__init__()
         self.tokenizer, self.model, self.drops_space = tokenizer, tokenizer.model, drops_space
-        self.letters, self.marks, self.older = byte_letters(), {}, {}
+        self.letters, self.older = byte_letters(), {}
+        self.marks = {"": b"", "\n": id_bytes(tokenizer.encode("\n", add_special_tokens=False).ids)}
 
     def of_word(self, word: str) -> bytes:
         """Ids of a run of plain letters or of end marks."""
@@ -68,16 +74,23 @@ class PieceIds(dict):
             word = word.encode().decode("latin-1").translate(self.letters)
         return id_bytes([t.id for t in self.model.tokenize(word)])
 
+    def of_marks(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self.of_word(marks)
+        return self.marks[marks]
+
     def of_piece(self, piece: str) -> bytes:
         space = "" if self.drops_space else " "
         word = piece.rstrip(END_MARKS)
-        if word.isalpha() and (word.isascii() or max(word) < PLAIN_LETTERS_END):
+        if is_plain(word):
             if len(word) == len(piece):
                 return self.of_word(space + word)
-            marks = piece[len(word):]
-            if marks not in self.marks:
-                self.marks[marks] = self.of_word(marks)
-            return self[word] + self.marks[marks]
+            return self[word] + self.of_marks(piece[len(word):])
+        # A line break between two words stands alone, and the word after it has no space.
+        lines, _, last = piece.rpartition("\n")
+        word = last.rstrip(END_MARKS)
+        if lines and not lines[-1].isspace() and is_plain(word):
+            return self[lines] + self.marks["\n"] + self.of_word(word) + self.of_marks(last[len(word):])
         return id_bytes(self.tokenizer.encode(space + piece, add_special_tokens=False).ids)
 
     def __missing__(self, piece: str) -> bytes:

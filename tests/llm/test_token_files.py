@@ -20,6 +20,14 @@ def test_piecewise_encoding_equals_the_librarys():
             assert encoder.encode_text(text) == encoder.whole(text), (name, text[:50])
 
 
+def test_words_around_line_breaks_are_looked_up_apart(tokenizer_dir):
+    encoder = PieceEncoder(tokenizer_file(NAME))
+    for text in ["see word.\nNext, word", "see été\nà b\nc.\nD!! e", "see a\n\nb", "see a\n", "see a\n's b", "see a\n.b", "see a \nb",
+                 "see a\r\nb", "see a\n!", "see a\tb\nc"]:
+        assert encoder.encode_text(text) == encoder.whole(text), text
+    assert {"word.", "word", "été", "à"} - encoder.known.keys() == {"à"}
+
+
 def test_files_hold_what_was_encoded(spark, odd_dir, scratch_dir, tokenizer_dir):
     docs = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     rows = {r["doc_id"]: r for r in token_files.written_and_read_back(spark, odd_dir, path=f"{scratch_dir}/out").collect()}
