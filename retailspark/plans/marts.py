@@ -25,7 +25,7 @@ from retailspark.functions.exprs import (SHIPPED_STATUSES, days_between, flag, g
 from retailspark.operators.joins import dimension_join, key_profile
 from retailspark.plans.clean import clean_all, clean_frames, ingest_raw_tables
 from retailspark.plans.common import (by_order, distinct_inventory, distinct_orders, distinct_returns,
-                                      lines, order_line_totals, order_revenue, product_lifetime)
+                                      in_parts, lines, order_line_totals, order_revenue, product_lifetime)
 from retailspark.session import output_root, run_concurrently
 from retailspark.sources.catalog import Catalog, job
 from retailspark.sources.sinks import write_parquet
@@ -163,12 +163,19 @@ def holiday_calendar(t: Catalog, start: str | None = None, end: str = DAILY_OPS_
 
 
 def daily_orders(t: Catalog) -> DataFrame:
-    o = distinct_orders(t).join(order_revenue(t), "order_id", "left")
-    return o.groupBy(F.col("order_date").alias("date")).agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.countDistinct("customer_id").alias("n_unique_customers"),
-        F.sum(flag(F.col("order_status") == "cancelled")).cast("long").alias("n_cancelled"),
-        F.sum(flag(F.col("order_status") == "delivered")).cast("long").alias("n_delivered"),
+    """Order figures per day, summed up per day and customer first."""
+    status = F.col("order_status")
+    o = distinct_orders(t).join(order_revenue(t), "order_id", "left").select(
+        F.col("order_date").alias("date"), "customer_id", flag(status == "cancelled").alias("cancelled"),
+        flag(status == "delivered").alias("delivered"), "order_revenue")
+    per_customer = in_parts(t, o, "shop_orders", "date", "customer_id").groupBy("date", "customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(c).alias(c) for c in ("cancelled", "delivered", "order_revenue")])
+    return per_customer.groupBy("date").agg(
+        F.sum("n").alias("n_orders"),
+        F.count("customer_id").alias("n_unique_customers"),
+        F.sum("cancelled").cast("long").alias("n_cancelled"),
+        F.sum("delivered").cast("long").alias("n_delivered"),
         F.coalesce(F.sum("order_revenue"), F.lit(0.0)).alias("revenue_from_orders"))
 
 

@@ -57,3 +57,13 @@ def test_forecast_features_read_stored_shares(spark, sf0001, build):
     """Orders are counted once, not again by each step that reads the features."""
     t = Catalog(spark, sf0001)
     assert not [file for file in build(t).inputFiles() if "shop_orders" in file]
+
+
+def test_customers_of_a_day_are_counted_in_parts(spark, sf0001, many_parts, capsys):
+    """Sums per day and customer are made by more tasks where there are more orders."""
+    t = Catalog(spark, sf0001)
+    parts = t.shop_orders.count() // 100
+    marts.daily_orders(t).explain()
+    by_customer = [line for line in capsys.readouterr().out.splitlines()
+                   if "Exchange hashpartitioning(" in line and "customer_id" in line]
+    assert by_customer and all(f", {parts})" in line for line in by_customer)
