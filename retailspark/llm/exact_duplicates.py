@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm.common import drop_ids, read_table
+from retailspark.llm.common import drop_ids, free_worker, read_table, send_small_batches
 
 #: Bytes of text that a task's trie holds before it moves subtrees out.
 TRIE_BYTES = 96 << 20
@@ -143,6 +143,7 @@ def merge_owners(texts: DataFrame, budget: int) -> DataFrame:
     """One trie per partition over rows of text, smallest, copies."""
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         trie = OwnerTrie(budget)
         for batch in batches:
             for text, smallest, copies in zip(batch["text"], batch["smallest"], batch["copies"]):
@@ -191,4 +192,5 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without those whose text a smaller doc_id has already."""
+    send_small_batches(spark)
     return drop_ids(docs, find_owners(docs).where("not kept").select("doc_id"), "doc_id")

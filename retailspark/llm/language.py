@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm.common import crc_fold, kept_in_worker, read_table, unit_hash
+from retailspark.llm.common import crc_fold, kept_in_worker, read_table, send_small_batches, unit_hash
 
 UNDETERMINED = "und"
 DIMENSIONS = 512
@@ -169,6 +169,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     A text in a language that no labelled row has counts as the nearest labelled
     one and stays.  Without labelled rows, every text with a letter stays.
     """
+    send_small_batches(spark)
     profiles = learn_profiles(docs.where(crc_fold(F.col("doc_id"), 4) != 2))
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm.common import drop_ids, free_worker, read_table, stored
+from retailspark.llm.common import drop_ids, free_worker, read_table, send_small_batches, stored
 from retailspark.llm.components import connected_components
 
 WORDS = 5
@@ -226,4 +226,5 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without those that resemble one with a smaller doc_id."""
+    send_small_batches(spark)
     return drop_ids(docs, find_classes(docs).where("not kept").select("doc_id"), "doc_id")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm.common import read_table, stored
+from retailspark.llm.common import free_worker, read_table, send_small_batches, stored
 from retailspark.llm.vocabulary import piece_encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
@@ -88,6 +88,7 @@ def pack_items(items: DataFrame, capacity: int) -> DataFrame:
     """Pack each partition's items (fill and members) into bins."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         rows = [row for batch in batches for row in batch.itertuples(index=False, name=None)]
         # One order for the same items, however they arrive.
         rows.sort(key=lambda row: (-row[0], row[1][0], row[2][0]))
@@ -144,4 +145,5 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def pack_rest(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents that earlier steps kept."""
+    send_small_batches(spark)
     return packed(docs, tokenizer_file("word_bpe_49k.json"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailspark.llm.common import crc_fold, read_table, unit_hash
+from retailspark.llm.common import crc_fold, free_worker, read_table, send_small_batches, unit_hash
 
 THRESHOLD = 0.7
 #: Labelled texts of each kind that the insults are learned from, on average.
@@ -145,6 +145,7 @@ class ToxicityGrammar:
     def score(self, text: str | None) -> float:
         """From 0 to 1; texts without a matching clause get the base score."""
         if self._ready is None:
+            free_worker()
             self._ready = Symbols(self.insults), clause_grammar()
         symbols, machine = self._ready
         tokens = [symbols[t] for t in TOKENS.findall((text or "").lower())]
@@ -281,4 +282,5 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold."""
+    send_small_batches(spark)
     return docs.where(toxicity_of(learned_from(spark, docs, data_dir), F.col("text")) < THRESHOLD)
